@@ -1,0 +1,62 @@
+"""Pair scores as one lazy plan, for outputs that only read the scores.
+
+The staged ``CollocationJob`` writes every stage; the outputs in this module
+need the same numbers but not the stage files, so they build one DataFrame
+plan instead and let Spark run it as a single query: the pair aggregation is
+one shuffle whose output is reused by the marginal aggregates and joins
+(``ReusedExchange``), and adaptive execution turns the joins with the
+per-decade and marginal tables into broadcast joins when their measured
+shuffle output is small, or splits a hot word's partitions when it is not.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from collospark.operators.counts import (decade_pairs, decade_sizes, decade_token_totals, first_word_counts,
+                                         second_word_counts)
+from collospark.operators.scores import decade_npmi_totals, with_npmi
+from collospark.operators.selection import kept_test
+
+SCORED_COLUMNS = ["decade", "w1", "w2", "c12", "c1", "c2", "n", "npmi"]
+
+
+def counted_pairs(pairs: DataFrame, n_mode: str = "pairs") -> DataFrame:
+    """Pairs with c1, c2 and the decade size n attached."""
+    sizes = decade_sizes(pairs) if n_mode == "pairs" else decade_token_totals(pairs).withColumnRenamed("tokens", "n")
+    return (pairs.join(first_word_counts(pairs), ["decade", "w1"])
+            .join(second_word_counts(pairs), ["decade", "w2"])
+            .join(sizes, "decade"))
+
+
+def score_pairs(pairs: DataFrame, n_mode: str = "pairs") -> DataFrame:
+    """Every pair with c12, c1, c2, n and npmi."""
+    return with_npmi(counted_pairs(pairs, n_mode)).select(*SCORED_COLUMNS)
+
+
+def scores_with_totals(scored: DataFrame, stabilize: bool = True) -> DataFrame:
+    """Scored pairs with their decade's npmi_total."""
+    totals = decade_npmi_totals(scored, stabilize).select("decade", "npmi_total")
+    return scored.join(totals, "decade")
+
+
+def with_kept(scored_totals: DataFrame, min_npmi: float, rel_min_npmi: float) -> DataFrame:
+    """Add ``kept``: whether the pair passes either threshold."""
+    return scored_totals.withColumn("kept", kept_test(min_npmi, rel_min_npmi))
+
+
+def corpus_scores(records: DataFrame, stop_words: DataFrame, n_mode: str = "pairs") -> DataFrame:
+    """From raw yearly counts to scored pairs, as one plan."""
+    return score_pairs(decade_pairs(records, stop_words), n_mode)
+
+
+def kept_pairs(records: DataFrame, stop_words: DataFrame, min_npmi: float, rel_min_npmi: float,
+               n_mode: str = "pairs", stabilize: bool = True) -> DataFrame:
+    """All scored pairs with npmi_total and ``kept``."""
+    scored = corpus_scores(records, stop_words, n_mode)
+    return with_kept(scores_with_totals(scored, stabilize), min_npmi, rel_min_npmi)
+
+
+def only_kept(flagged: DataFrame) -> DataFrame:
+    return flagged.where(F.col("kept"))
