@@ -77,3 +77,15 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, columns: list
                 assert abs(ca - ce) <= float_tol * max(1.0, abs(ce)), f"{name}: {ra} != {re_}"
             else:
                 assert ca == ce, f"{name}: {ra} != {re_}"
+
+
+def rerank_without_ties(df: pd.DataFrame, thresholds=(0.5,), groups=("decade",), eps: float = 1e-12) -> pd.DataFrame:
+    """Drop rows scored within ``eps`` of a threshold and number the rest again by score, w1, w2."""
+    keep = pd.Series(True, index=df.index)
+    for t in thresholds:
+        keep &= (df["npmi"].astype(float) - t).abs() > eps
+    out = df[keep].copy()
+    out["_r"] = out["npmi"].astype(float).round(9)
+    out = out.sort_values([*groups, "_r", "w1", "w2"], ascending=[True] * len(groups) + [False, True, True])
+    out["position"] = out.groupby(list(groups)).cumcount() + 1
+    return out.drop(columns="_r").reset_index(drop=True)

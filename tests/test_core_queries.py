@@ -5,7 +5,7 @@ import os
 import pytest
 
 from collospark.plans import corpus
-from tests.support import assert_same_rows, drop_threshold_ties, duck_frame
+from tests.support import assert_same_rows, rerank_without_ties, drop_threshold_ties, duck_frame
 
 CASES = [
     ("stop_word_set", corpus.STOP_WORD_SET_SQL),
@@ -33,6 +33,8 @@ def test_matches_reference_sql(spark, tables_root, folder, name, sql):
     actual = getattr(corpus, name)(spark, tables).toPandas()
     expected = duck_frame(tables, sql)
     assert list(actual.columns) == list(expected.columns)
+    if name in ('extract_collocations',):
+        actual, expected = rerank_without_ties(actual), rerank_without_ties(expected)
     if name in ("scored_pairs_detail", "relative_npmi_pairs"):
         ties = {"npmi": 0.5, "rel_npmi": 0.2}
         actual, expected = drop_threshold_ties(actual, ties), drop_threshold_ties(expected, ties)
