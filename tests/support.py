@@ -89,3 +89,41 @@ def rerank_without_ties(df: pd.DataFrame, thresholds=(0.5,), groups=("decade",),
     out = out.sort_values([*groups, "_r", "w1", "w2"], ascending=[True] * len(groups) + [False, True, True])
     out["position"] = out.groupby(list(groups)).cumcount() + 1
     return out.drop(columns="_r").reset_index(drop=True)
+
+
+def tie_counts(tables_dir: str, scores_sql: str, step: float = 0.1, eps: float = 1e-9) -> dict:
+    """Per decade: how many scores lie within ``eps`` of a multiple of ``step`` or of a share of 0.2."""
+    df = duck_frame(tables_dir, scores_sql)
+    out: dict = {}
+    for rec in df.itertuples(index=False):
+        npmi = rec.npmi
+        if npmi is None or (isinstance(npmi, float) and math.isnan(npmi)):
+            continue
+        near = abs(npmi / step - round(npmi / step)) * step <= eps
+        total = getattr(rec, "npmi_total", None)
+        if total:
+            share = npmi / total
+            near = near or abs(share - 0.2) <= eps
+        if near:
+            out[rec.decade] = out.get(rec.decade, 0) + 1
+    return out
+
+
+def assert_counts_within_ties(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[str],
+                              counts: list[str], ties: dict) -> None:
+    """Same keys; each count may differ by at most the decade's number of tie scores."""
+    a = actual.copy()
+    e = expected.copy()
+    for k in keys:
+        a[k] = pd.to_numeric(a[k], errors="coerce").fillna(-1e300)
+        e[k] = pd.to_numeric(e[k], errors="coerce").fillna(-1e300)
+    a = a.set_index(keys).sort_index()
+    e = e.set_index(keys).sort_index()
+    extra = set(a.index) ^ set(e.index)
+    for key in extra:
+        decade = key[0] if isinstance(key, tuple) else key
+        assert ties.get(decade, 0) > 0, f"unexpected key {key}"
+    for key in set(a.index) & set(e.index):
+        decade = key[0] if isinstance(key, tuple) else key
+        for c in counts:
+            assert abs(float(a.loc[key, c]) - float(e.loc[key, c])) <= ties.get(decade, 0), (key, c)
