@@ -86,7 +86,7 @@ def write_collocation_files(ranked: DataFrame, path: str) -> None:
 
 def read_collocation_files(spark: SparkSession, path: str) -> DataFrame:
     """Read result folders back: decade (from the folder), line_no (1-based within the decade) and line."""
-    files = (spark.read.option("wholetext", "true").text(path)
+    files = (spark.read.text(path, wholetext=True)
              .select(F.col("decade").cast("int").alias("decade"),
                      F.input_file_name().alias("_file"), F.col("value")))
     lines = files.select("decade", "_file", F.posexplode(
