@@ -42,20 +42,38 @@ def _drop_trailing(text: F.Column, sep: str) -> F.Column:
     return F.split(F.rtrim(text, F.lit(sep)), sep, -1)
 
 
-def classify_records(record_lines: DataFrame) -> DataFrame:
-    """Add w1, w2, year, match_count and ``reason`` (null for an accepted record)."""
-    fields = _drop_trailing(F.col("line"), "\t")
+def record_fields(line: F.Column) -> tuple[F.Column, F.Column, F.Column, F.Column]:
+    """(words, fields, year, match_count) of one record line."""
+    fields = _drop_trailing(line, "\t")
     words = _drop_trailing(F.get(fields, 0), " ")
+    return words, fields, parse_ascii_int(F.get(fields, 1), "int"), parse_ascii_int(F.get(fields, 2), "bigint")
+
+
+def record_reason(line: F.Column) -> F.Column:
+    """Why a record line is rejected (short, bad_year, bad_count), or null when it is accepted."""
+    words, fields, year, count = record_fields(line)
     nf, nw = F.size(fields), F.size(words)
-    year = parse_ascii_int(F.get(fields, 1), "int")
-    count = parse_ascii_int(F.get(fields, 2), "bigint")
     # An empty line's only field is "", which splits into one word.
-    reason = (F.when((nw < 2) | (nf < 2), F.lit("short"))
-              .when(year.isNull(), F.lit("bad_year"))
-              .when(nf < 3, F.lit("short"))
-              .when(count.isNull(), F.lit("bad_count")))
+    return (F.when((nw < 2) | (nf < 2), F.lit("short"))
+            .when(year.isNull(), F.lit("bad_year"))
+            .when(nf < 3, F.lit("short"))
+            .when(count.isNull(), F.lit("bad_count")))
+
+
+def classify_records(record_lines: DataFrame) -> DataFrame:
+    """Add w1, w2, year, match_count and ``reason`` (null for an accepted record)."""
+    words, _, year, count = record_fields(F.col("line"))
     return record_lines.select("*", F.get(words, 0).alias("w1"), F.get(words, 1).alias("w2"),
-                               year.alias("year"), count.alias("match_count"), reason.alias("reason"))
+                               year.alias("year"), count.alias("match_count"),
+                               record_reason(F.col("line")).alias("reason"))
+
+
+def value_outcomes(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """Per raw value: its number of record lines and of rejected ones, without exploding it."""
+    pieces = F.filter(F.split(F.col("value"), "\n", -1), lambda p: p != "")
+    reasons = F.transform(pieces, record_reason)
+    return lines.select(*keep, F.size(pieces).cast("bigint").alias("records"),
+                        F.size(F.filter(reasons, lambda r: r.isNotNull())).cast("bigint").alias("rejected"))
 
 
 def accepted_records(classified: DataFrame) -> DataFrame:

@@ -1,0 +1,62 @@
+"""An exactly-once log of micro-batch outputs for ``foreachBatch``.
+
+Each batch is written to its own attempt folder and then committed by a
+marker; a batch that Spark replays after a failure is skipped once its marker
+exists, and a half-written attempt is never read. Readers see only committed
+batches.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from collospark.plans.stages import path_exists
+
+_MARKER = T.StructType([T.StructField("value", T.StringType())])
+
+
+class BatchLog:
+    """Committed micro-batch outputs under ``root``, readable as one table with a ``batch_id`` column."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _marker(self, batch_id: int) -> str:
+        return f"{self.root}/_commits/batch_id={batch_id}"
+
+    def is_committed(self, batch_id: int) -> bool:
+        return path_exists(self.spark, self._marker(batch_id) + "/_SUCCESS")
+
+    def write(self, df: DataFrame, batch_id: int) -> bool:
+        """Write one batch once; returns False when the batch was already committed."""
+        if self.is_committed(batch_id):
+            return False
+        attempt = f"batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/data/{attempt}")
+        self.spark.createDataFrame([(attempt,)], _MARKER).coalesce(1).write.mode("errorifexists").text(
+            self._marker(batch_id))
+        return True
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        """Every committed batch, with its ``batch_id``."""
+        if not path_exists(self.spark, f"{self.root}/_commits"):
+            return self.spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch_id",
+                                                                                              T.LongType())]))
+        markers = self.spark.read.schema(_MARKER).text(f"{self.root}/_commits/*").collect()
+        paths = sorted(f"{self.root}/data/{m['value']}" for m in markers)
+        full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()),
+                                             T.StructField("attempt", T.StringType())])
+        rows = self.spark.read.schema(full).option("basePath", f"{self.root}/data").parquet(*paths)
+        return rows.drop("attempt")
+
+    def latest(self, schema: T.StructType, keys: list[str]) -> DataFrame:
+        """The newest committed row of every key (update-mode outputs carry whole new values)."""
+        rows = self.read(schema)
+        values = [c for c in schema.fieldNames() if c not in keys]
+        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+        return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
