@@ -1,0 +1,88 @@
+"""A standing table whose rows are replaced one whole decade at a time.
+
+Decades never interact in a collocation run: a decade's pair counts, scores and
+ranks depend only on its own rows. A standing result can therefore be kept
+current by rewriting just the decades that changed. Every write commits a new
+version holding the complete rows of some decades; a decade left with no rows
+is written as one tombstone row (its key columns null). Readers see, for every
+decade, the rows of the newest committed version that wrote it, so a decade is
+swapped whole or not at all, and an attempt stopped half way is never read.
+
+Versions are committed through a ``BatchLog``: writing a version id that is
+already committed does nothing, which makes a replayed merge harmless. Nothing
+is deleted; old versions stay readable until the folder is compacted by
+rewriting ``current()`` into a new table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from collospark.plans.stages import path_exists
+from collospark.streaming.batch_log import BatchLog
+
+
+class DecadeTable:
+    """Rows of ``schema`` under ``root``, versioned per decade; ``key`` names the row key (decade first)."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: list[str]):
+        if key[0] != "decade":
+            raise ValueError("the key of a decade table starts with 'decade'")
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.log = BatchLog(spark, self.root)
+
+    def versions(self) -> list[int]:
+        """Committed version ids, ascending (one small marker listing)."""
+        commits = f"{self.root}/_commits"
+        if not path_exists(self.spark, commits):
+            return []
+        rows = (self.spark.read.format("text").option("basePath", commits).load(f"{commits}/*")
+                .select("batch_id").distinct().collect())
+        return sorted(int(r["batch_id"]) for r in rows)
+
+    def last_version(self) -> int | None:
+        ids = self.versions()
+        return ids[-1] if ids else None
+
+    def is_committed(self, version: int) -> bool:
+        return self.log.is_committed(version)
+
+    def write(self, rows: DataFrame, decades: DataFrame, version: int) -> bool:
+        """Commit ``rows`` as the complete new content of every decade in ``decades``.
+
+        ``rows`` must hold only those decades. Returns False when ``version``
+        was committed before (nothing is written again).
+        """
+        if self.is_committed(version):
+            return False
+        cols = self.schema.fieldNames()
+        emptied = decades.select("decade").distinct().join(rows.select("decade").distinct(), "decade", "left_anti")
+        tombstones = emptied.select(*[F.col("decade") if c == "decade" else
+                                      F.lit(None).cast(self.schema[c].dataType).alias(c) for c in cols])
+        return self.log.write(rows.select(*cols).unionByName(tombstones), version)
+
+    def _all_versions(self) -> DataFrame:
+        return self.log.read(self.schema)
+
+    def decades_of(self, version: int) -> DataFrame:
+        """The decades a committed version rewrote (tombstoned ones included)."""
+        return self._all_versions().where(F.col("batch_id") == version).select("decade").distinct()
+
+    def touched_decades(self) -> DataFrame:
+        """For every committed version, the decades it rewrote: batch_id, decade."""
+        return self._all_versions().select("batch_id", "decade").distinct()
+
+    def current(self, decades: DataFrame | None = None) -> DataFrame:
+        """The live rows: per decade, those of the newest version that wrote it (optionally only ``decades``)."""
+        versions = self._all_versions()
+        if decades is not None:
+            versions = versions.join(decades.select("decade").distinct(), "decade", "left_semi")
+        # One row per decade: tiny whatever the table size.
+        newest = versions.groupBy("decade").agg(F.max("batch_id").alias("batch_id"))
+        live = versions.join(F.broadcast(newest), ["decade", "batch_id"], "left_semi")
+        return live.where(F.col(self.key[1]).isNotNull()).select(*self.schema.fieldNames())
