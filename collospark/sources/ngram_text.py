@@ -92,3 +92,19 @@ def rejected_records(classified: DataFrame, keep: list[str] | None = None) -> Da
 def parse_ngram_values(lines: DataFrame) -> DataFrame:
     """Split and classify raw values in one pass: every record line with its reason."""
     return classify_records(split_ngram_values(lines))
+
+
+def read_ngram_sequencefile(spark, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Raw values from Hadoop SequenceFiles (the corpus' original container): record_id, value.
+
+    The key (a byte offset or record number) becomes ``record_id``; the Text
+    value is the raw value that ``split_ngram_values`` takes. Spark has no
+    built-in SequenceFile table source, so the files are read through
+    ``SparkContext.sequenceFile`` and turned into a DataFrame on the executors;
+    the records never pass through the driver.
+    """
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("record_id", T.LongType()), T.StructField("value", T.StringType())])
+    rdd = spark.sparkContext.sequenceFile(path, minSplits=min_partitions)
+    return spark.createDataFrame(rdd.map(lambda kv: (int(kv[0]), str(kv[1]))), schema)

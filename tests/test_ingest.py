@@ -82,3 +82,18 @@ def test_matches_reference_sql(spark, tables_root, folder, name, sql):
     if name in ('extract_collocations_from_lines',):
         actual, expected = rerank_without_ties(actual), rerank_without_ties(expected)
     assert_same_rows(actual, expected)
+
+
+def test_sequencefile_values_parse_like_table_values(spark, tmp_path):
+    from collospark.sources.ngram_text import parse_ngram_values, read_ngram_sequencefile
+
+    # Made-up raw values: two records, a blank line, a malformed record and an empty value.
+    values = [(0, "dog barks\t1975\t3\t2\t1\n\ncat purrs\t1983\t7"), (61, "lonely\t1990\t1"), (80, "")]
+    path = str(tmp_path / "seq")
+    spark.sparkContext.parallelize(values, 2).saveAsSequenceFile(path)
+    read = read_ngram_sequencefile(spark, path)
+    assert sorted(tuple(r) for r in read.collect()) == sorted(values)
+    typed = sorted((r.record_id, r.line_no, r.w1, r.w2, r.year, r.match_count, r.reason)
+                   for r in parse_ngram_values(read).collect())
+    assert typed == [(0, 1, "dog", "barks", 1975, 3, None), (0, 2, "cat", "purrs", 1983, 7, None),
+                     (61, 1, "lonely", None, 1990, 1, "short")]
