@@ -10,22 +10,24 @@ count never grows, and the graph becomes a forest of stars, each centred on the
 smallest vertex of its component, in O(log^2 n) rounds whatever the diameter.
 
 PageRank is power iteration with uniform teleport and dangling mass spread
-over the decade's vertices. Rank vectors hold one row per vertex and are
-written to the checkpoint folder after every iteration to cut the lineage.
+over the decade's vertices. Rank vectors hold one row per vertex, are cached
+between iterations and written to the checkpoint folder every few iterations
+to cut the lineage.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from collospark.operators.joins import fits_broadcast
 from collospark.session import materialize, scratch_path
 
 MAX_STAR_ROUNDS = 200
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-11
 PAGERANK_MAX_ITERATIONS = 300
+PAGERANK_WRITE_EVERY = 10
 
 
 def _directed(edges: DataFrame, g: str) -> DataFrame:
@@ -87,41 +89,65 @@ def connected_components(edges: DataFrame, group: str = "decade") -> DataFrame:
 
 
 def pagerank(edges: DataFrame, group: str = "decade", damping: float = DAMPING,
-             tolerance: float = PAGERANK_TOLERANCE, max_iterations: int = PAGERANK_MAX_ITERATIONS) -> DataFrame:
+             tolerance: float = PAGERANK_TOLERANCE, max_iterations: int = PAGERANK_MAX_ITERATIONS,
+             write_every: int = PAGERANK_WRITE_EVERY) -> DataFrame:
     """Per group and vertex: the PageRank fixed point of the directed graph ``(group, src, dst)``.
 
     r(v) = (1 - d)/N + d * (sum over u -> v of r(u)/out(u) + sum over dangling u of r(u)/N),
     so ranks sum to 1 per group. Iterates until no rank moves by more than ``tolerance``.
-    Every iteration's ranks are written to the checkpoint folder: each step's
-    plan then reads one table, and a lost executor costs at most one step.
+
+    Each iteration is one join of the rank table with the routes (every edge,
+    plus a self route per vertex that carries the vertex's own row forward) and
+    one aggregation per target vertex, so the rank table is referenced once and
+    the plan grows by one step per iteration. The rank table is cached and
+    written to the checkpoint folder every ``write_every`` iterations, which
+    cuts the lineage: a lost executor repeats at most that many steps. The
+    dangling mass and the largest move per group come back to the driver as
+    one row per group.
     """
     spark = edges.sparkSession
     work = scratch_path(spark, "pagerank")
-    links = materialize(edges.select(group, "src", "dst").distinct(), f"{work}/links")
+    links = edges.select(group, "src", "dst").distinct()
     vertices = (links.select(group, F.col("src").alias("vertex"))
                 .unionByName(links.select(group, F.col("dst").alias("vertex"))).distinct())
-    out_degree = links.groupBy(group, F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("out"))
-    sizes = materialize(vertices.groupBy(group).agg(F.count(F.lit(1)).cast("double").alias("n")),
-                        f"{work}/sizes")
-    # One row per group: checked once, then every per-group table of the loop is joined the same way.
-    per_group = F.broadcast if fits_broadcast(sizes) else (lambda df: df)
-    state = vertices.join(out_degree, [group, "vertex"], "left").fillna(0, ["out"]).join(per_group(sizes), group)
-    state = materialize(state.withColumn("rank", 1.0 / F.col("n")).withColumn("moved", F.lit(1.0)),
-                        f"{work}/rank-0")
+    routes = materialize(
+        links.select(group, F.col("src").alias("vertex"), F.col("dst").alias("target"), F.lit(False).alias("own"))
+        .unionByName(vertices.select(group, "vertex", F.col("vertex").alias("target"), F.lit(True).alias("own"))),
+        f"{work}/routes")
+    out_degree = routes.where(~F.col("own")).groupBy(group, "vertex").agg(F.count(F.lit(1)).alias("out"))
+    sizes = vertices.groupBy(group).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    start = (vertices.join(out_degree, [group, "vertex"], "left").fillna(0, ["out"]).join(sizes, group)
+             .select(group, "vertex", "out", "n", (1.0 / F.col("n")).alias("rank"), F.lit(1.0).alias("moved")))
+    state, cached = materialize(start, f"{work}/rank-0"), None
+
+    def group_stats(ranks: DataFrame) -> list:
+        # One row per group; computing it also fills the cache of ``ranks``.
+        return ranks.groupBy(group).agg(
+            F.sum(F.when(F.col("out") == 0, F.col("rank")).otherwise(0.0)).alias("dangling"),
+            F.max("moved").alias("moved")).collect()
+
+    stats = group_stats(state)
     for it in range(1, max_iterations + 1):
-        share = state.where(F.col("out") > 0).select(group, F.col("vertex").alias("src"),
-                                                     (F.col("rank") / F.col("out")).alias("share"))
-        incoming = (links.join(share, [group, "src"]).groupBy(group, F.col("dst").alias("vertex"))
-                    .agg(F.sum("share").alias("incoming")))
-        dangling = (state.groupBy(group)
-                    .agg(F.sum(F.when(F.col("out") == 0, F.col("rank")).otherwise(0.0)).alias("dangling")))
-        new_rank = (F.lit(1.0 - damping) / F.col("n")
-                    + F.lit(damping) * (F.coalesce("incoming", F.lit(0.0)) + F.col("dangling") / F.col("n")))
-        nxt = (state.join(incoming, [group, "vertex"], "left").join(per_group(dangling), group)
-               .select(group, "vertex", "out", "n", new_rank.alias("rank"),
-                       F.abs(new_rank - F.col("rank")).alias("moved")))
-        state = materialize(nxt, f"{work}/rank-{it}")
-        moved = state.agg(F.max("moved")).first()[0]
-        if moved is None or moved <= tolerance:
+        if max(r["moved"] for r in stats) <= tolerance:
             break
+        dangling = F.create_map(*[F.lit(v) for r in stats for v in (r[group], r["dangling"])])
+        flows = state.join(routes, [group, "vertex"]).select(
+            group, F.col("target").alias("vertex"),
+            F.when(F.col("own"), 0.0).otherwise(F.col("rank") / F.col("out")).alias("flow"),
+            F.when(F.col("own"), F.col("rank")).alias("old"), F.when(F.col("own"), F.col("out")).alias("out"),
+            F.when(F.col("own"), F.col("n")).alias("n"))
+        summed = flows.groupBy(group, "vertex").agg(F.sum("flow").alias("incoming"), F.max("old").alias("old"),
+                                                    F.max("out").alias("out"), F.max("n").alias("n"))
+        new_rank = (F.lit(1.0 - damping) / F.col("n")
+                    + F.lit(damping) * (F.col("incoming") + dangling[F.col(group)] / F.col("n")))
+        nxt = summed.select(group, "vertex", "out", "n", new_rank.alias("rank"),
+                            F.abs(new_rank - F.col("old")).alias("moved"))
+        previous = cached
+        if it % write_every == 0:
+            state, cached = materialize(nxt, f"{work}/rank-{it}"), None
+        else:
+            state = cached = nxt.persist(StorageLevel.MEMORY_AND_DISK)
+        stats = group_stats(state)
+        if previous is not None:
+            previous.unpersist()
     return state.select(group, "vertex", "rank")
