@@ -2,7 +2,7 @@
 
 A value holds one or more records separated by newlines; a record is
 ``w1 SPACE w2 TAB year TAB match_count [TAB page_count TAB volume_count]``.
-Splitting follows the rule of the original text format: a line is split on
+Splitting follows the rule of the corpus text format: a line is split on
 tabs and its first field on single spaces, each dropping trailing empty items;
 extra words and fields are ignored. A record is rejected, with the first
 reason that applies, as
@@ -95,7 +95,7 @@ def parse_ngram_values(lines: DataFrame) -> DataFrame:
 
 
 def read_ngram_sequencefile(spark, path: str, min_partitions: int | None = None) -> DataFrame:
-    """Raw values from Hadoop SequenceFiles (the corpus' original container): record_id, value.
+    """Raw values from Hadoop SequenceFiles (a common container for such corpora): record_id, value.
 
     The key (a byte offset or record number) becomes ``record_id``; the Text
     value is the raw value that ``split_ngram_values`` takes. Spark has no
