@@ -96,3 +96,15 @@ def read_collocation_files(spark: SparkSession, path: str) -> DataFrame:
     per_file = per_file.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
     numbered = join_small(lines, per_file.select("decade", "_file", "_before"), ["decade", "_file"])
     return numbered.select("decade", (F.col("_before") + F.col("_idx") + 1).cast("int").alias("line_no"), "line")
+
+
+def write_collocations(collocations: DataFrame, path: str, order: str = "numeric") -> None:
+    """Write kept pairs (decade, npmi, w1, w2) as per-decade folders of ranked lines.
+
+    Rows that carry no ``position`` yet are numbered first, by score as a
+    number (``order="numeric"``) or as text (``order="text"``).
+    """
+    from collospark.operators.selection import order_collocations
+
+    ranked = collocations if "position" in collocations.columns else order_collocations(collocations, order)
+    write_collocation_files(ranked, path)

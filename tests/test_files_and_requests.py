@@ -150,3 +150,15 @@ def test_requests_match_reference_sql(spark, tables_root, name, sql):
         assert_same_rows(actual, expected)
     else:
         assert len(actual) == len(expected)
+
+
+def test_write_collocations_ranks_and_writes_each_decade(spark, tmp_path):
+    from collospark.sources.stage_files import read_collocation_files, write_collocations
+
+    kept = spark.createDataFrame([(1970, 0.6, "b", "c"), (1970, 0.9, "a", "b"), (1970, 0.6, "a", "z"),
+                                  (1980, 0.5, "x", "y")], "decade int, npmi double, w1 string, w2 string")
+    path = str(tmp_path / "out")
+    write_collocations(kept, path)
+    got = sorted(tuple(r) for r in read_collocation_files(spark, path).collect())
+    assert got == [(1970, 1, "1970\t0.9\ta\tb"), (1970, 2, "1970\t0.6\ta\tz"), (1970, 3, "1970\t0.6\tb\tc"),
+                   (1980, 1, "1980\t0.5\tx\ty")]
