@@ -31,18 +31,27 @@ def fold_case(word) -> Column:
 
 
 def pmi(c12="c12", n="n", c1="c1", c2="c2") -> Column:
-    """ln c12 + ln n - ln c1 - ln c2, null unless c12, c1 and c2 are positive."""
+    """ln c12 + ln n - ln c1 - ln c2, null unless c12, c1 and c2 are positive.
+
+    Computed as one logarithm of the count ratio (c12 n) / (c1 c2): products and
+    quotients of doubles are correctly rounded, so a pair whose score is exactly
+    a threshold (a ratio of 2 gives a score of exactly 1) lands exactly on it,
+    instead of one last bit to either side as a sum of four logarithms would.
+    """
     c12, n, c1, c2 = map(col_or_name, (c12, n, c1, c2))
     defined = (c12 > 0) & (c1 > 0) & (c2 > 0) & (n > 0)
-    return F.when(defined, F.log(c12) + F.log(n) - F.log(c1) - F.log(c2))
+    ratio = (c12.cast("double") * n.cast("double")) / (c1.cast("double") * c2.cast("double"))
+    return F.when(defined, F.log(ratio))
 
 
 def npmi(c12="c12", n="n", c1="c1", c2="c2") -> Column:
     """PMI normalised by -ln(c12 / n); unclamped, null where undefined or where c12 = n."""
     c12c, nc = col_or_name(c12), col_or_name(n)
-    p12 = c12c / nc
+    # -ln(c12 / n) written as ln(n / c12): a pair with c1 c2 = c12^2 then divides
+    # the logarithm of one double by itself and scores exactly 1 in any math library.
+    inverse_p12 = nc.cast("double") / c12c.cast("double")
     return F.when((c12c != nc) & (c12c > 0) & (nc > 0),
-                  F.try_divide(pmi(c12, n, c1, c2), -F.log(p12)))
+                  F.try_divide(pmi(c12, n, c1, c2), F.log(inverse_p12)))
 
 
 def npmi_units(score="npmi", stabilize: bool = True) -> Column:

@@ -198,7 +198,7 @@ sz AS (SELECT decade, CAST(COUNT(*) AS BIGINT) AS n, CAST(SUM(c12) AS BIGINT) AS
 sc AS (
   SELECT p.decade, p.w1, p.w2, p.c12, c1, c2, n,
     CASE WHEN p.c12 > 0 AND c1 > 0 AND c2 > 0 AND p.c12 <> n
-         THEN (ln(p.c12) + ln(n) - ln(c1) - ln(c2)) / -ln(p.c12 / n) END AS npmi
+         THEN (ln((CAST(p.c12 AS DOUBLE) * n) / (CAST(c1 AS DOUBLE) * c2))) / ln(CAST(n AS DOUBLE) / p.c12) END AS npmi
   FROM pairs p JOIN m1 USING (decade, w1) JOIN m2 USING (decade, w2) JOIN sz USING (decade)),
 tot AS (
   SELECT decade, CAST(COALESCE(SUM(CAST(trunc(round(npmi * 100000, 6)) AS BIGINT)), 0) AS BIGINT) AS npmi_units
@@ -229,7 +229,7 @@ SELECT COALESCE(a.decade, b.decade) AS decade, COALESCE(a.w1, b.w2) AS word,
   COALESCE(c1, 0) AS c1, COALESCE(c2, 0) AS c2
 FROM m1 a FULL OUTER JOIN m2 b ON a.decade = b.decade AND a.w1 = b.w2"""
 SCORE_VIOLATIONS_SQL = SCORED_PAIRS_SQL + """,
-v AS (SELECT *, CASE WHEN c12 > 0 AND c1 > 0 AND c2 > 0 THEN ln(c12) + ln(n) - ln(c1) - ln(c2) END AS pmi FROM sc)
+v AS (SELECT *, CASE WHEN c12 > 0 AND c1 > 0 AND c2 > 0 THEN ln((CAST(c12 AS DOUBLE) * n) / (CAST(c1 AS DOUBLE) * c2)) END AS pmi FROM sc)
 SELECT decade, w1, w2, c12, c1, c2, n,
   CASE WHEN c12 = 0 THEN 'zero_count'
        WHEN c12 > 0 AND least(c1, c2) = 0 THEN 'zero_marginal'
@@ -238,7 +238,7 @@ FROM v
 WHERE c12 = 0 OR (c12 > 0 AND least(c1, c2) = 0) OR (c12 = n AND pmi IS NOT NULL AND pmi <> 0)"""
 SCORED_PAIRS_DETAIL_SQL = SCORED_PAIRS_SQL + """,
 d AS (SELECT *, c12 / n AS p12,
-        CASE WHEN c12 > 0 AND c1 > 0 AND c2 > 0 THEN ln(c12) + ln(n) - ln(c1) - ln(c2) END AS pmi,
+        CASE WHEN c12 > 0 AND c1 > 0 AND c2 > 0 THEN ln((CAST(c12 AS DOUBLE) * n) / (CAST(c1 AS DOUBLE) * c2)) END AS pmi,
         CASE WHEN npmi_total <> 0 THEN npmi / npmi_total END AS rel_npmi FROM st)
 SELECT decade, w1, w2, c12, c1, c2, n, p12, pmi, npmi, npmi_total, rel_npmi,
   CASE WHEN npmi >= 0.5 AND rel_npmi >= 0.2 THEN 'both' WHEN npmi >= 0.5 THEN 'absolute'
