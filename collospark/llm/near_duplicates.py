@@ -5,11 +5,12 @@ form a class at once; the classes get BagMinHash signatures, meet in band
 buckets, and pairs of them are linked if their exact weighted Jaccard
 similarity reaches the threshold. Groups are the connected components.
 
-No bucket is expanded into all its pairs. Every member is compared with one pivot
-of its bucket, and again with other pivots while much is left apart, which joins
-a large group at a few comparisons per member; then the pairs whose components
-still differ are compared, so no link is lost. Buckets, pairs
-and components are tables on shared storage; nothing returns to Spark's driver.
+Buckets are not expanded into all their pairs. Every member is compared with one
+pivot of its bucket, which joins most groups; then only pairs whose components
+still differ are compared, so no link is lost. A large group whose members are
+mostly just below the threshold to each other stays costly, as each of its pairs
+may be the one that links. Buckets, pairs and components are tables on shared
+storage; nothing returns to the driver program.
 """
 
 from __future__ import annotations
@@ -31,8 +32,6 @@ MIN_SIMILARITY = 0.8
 #: 16 bands of 4 registers: a pair at 0.8 shares a bucket with probability 0.9998.
 REGISTERS = 64
 BANDS = 16
-#: Further rounds with the best-linked member of each bucket before all open pairs are compared.
-PIVOT_ROUNDS = 1
 #: Documents whose signatures are computed together; bounds a task's working memory.
 SLICE_SHINGLES = 2_000_000
 
@@ -105,45 +104,20 @@ def _apart(shared: DataFrame, roots: DataFrame) -> DataFrame:
     return placed.join(split.select("band", "value"), ["band", "value"])
 
 
-def _open_pairs(apart: DataFrame) -> tuple[int, int]:
-    """Members of split buckets, and pairs of them whose components differ."""
-    parts = apart.groupBy("band", "value", "root").agg(F.count(F.lit(1)).alias("n"))
-    per_bucket = parts.groupBy("band", "value").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"))
-    row = per_bucket.agg(F.sum("n").alias("members"), F.sum((F.col("n") * F.col("n") - F.col("same")) / 2).alias("pairs")).first()
-    return int(row["members"] or 0), int(row["pairs"] or 0)
-
-
 def _link_buckets(shared: DataFrame, bags: DataFrame, min_similarity: float, work: str) -> DataFrame:
     """Components (doc, root) of the graph of similar pairs that share a bucket.
 
-    The first round compares each member with any one member of its bucket. While
-    the pairs left apart outnumber the members, up to ``PIVOT_ROUNDS`` more rounds
-    take the member that most pivots accepted so far, in a group of edited copies
-    the one closest to their origin. All pairs still apart then follow.
+    Each member is compared with one pivot of its bucket first; then the pairs
+    that are still in different components.
     """
-    spark = shared.sparkSession
-    links = spark.createDataFrame([], "a bigint, b bigint")
-    degrees = spark.createDataFrame([], "doc bigint, degree bigint")
-    apart = shared.withColumn("root", F.col("doc"))
-    for step in range(1 + PIVOT_ROUNDS):
-        ranked = apart.join(degrees, "doc", "left").select("band", "value", F.struct(
-            (-F.coalesce("degree", F.lit(0))).alias("order"), F.xxhash64("doc").alias("tie"), "doc", "root").alias("pivot"))
-        pivots = ranked.groupBy("band", "value").agg(F.min("pivot").alias("pivot")).select(
-            "band", "value", F.col("pivot.doc").alias("a"), F.col("pivot.root").alias("root_a"))
-        stars = apart.join(pivots, ["band", "value"]).where(F.col("root") != F.col("root_a")).select("a", F.col("doc").alias("b")).distinct()
-        links = links.unionByName(materialize(_verified(stars, bags, min_similarity), f"{work}/links-{step}"))
-        roots = materialize(_components(links), f"{work}/roots-{step}")
-        apart = materialize(_apart(shared, roots), f"{work}/apart-{step}")
-        members, pairs = _open_pairs(apart)
-        if pairs <= members:
-            break
-        degrees = links.groupBy(F.col("b").alias("doc")).agg(F.count(F.lit(1)).alias("degree"))
-    if not pairs:
-        return roots
+    pivots = shared.groupBy("band", "value").agg(F.min("doc").alias("a"))
+    stars = shared.join(pivots, ["band", "value"]).where(F.col("doc") != F.col("a")).select("a", F.col("doc").alias("b")).distinct()
+    links = materialize(_verified(stars, bags, min_similarity), f"{work}/star-links")
+    apart = materialize(_apart(shared, materialize(_components(links), f"{work}/star-roots")), f"{work}/apart")
     left, right = (apart.select("band", "value", F.col("doc").alias(n), F.col("root").alias(f"root_{n}")) for n in "ab")
     rest = left.join(right, ["band", "value"]).where((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b"))).select("a", "b").distinct()
-    links = links.unionByName(materialize(_verified(rest, bags, min_similarity), f"{work}/links-rest"))
-    return materialize(_components(links), f"{work}/roots-rest")
+    links = links.unionByName(materialize(_verified(rest.join(stars, ["a", "b"], "left_anti"), bags, min_similarity), f"{work}/rest-links"))
+    return materialize(_components(links), f"{work}/roots")
 
 
 def near_duplicate_groups(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
