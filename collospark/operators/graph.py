@@ -23,10 +23,8 @@ from pyspark.sql import functions as F
 
 from collospark.session import materialize, scratch_path
 
-MAX_STAR_ROUNDS = 200
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-11
-PAGERANK_MAX_ITERATIONS = 300
 PAGERANK_WRITE_EVERY = 10
 
 
@@ -75,12 +73,10 @@ def connected_components(edges: DataFrame, group: str = "decade") -> DataFrame:
     work = scratch_path(spark, "components")
     current = materialize(edges.select(group, "a", "b").where(F.col("a") != F.col("b")).distinct(),
                           f"{work}/round-0")
-    for round_no in range(1, MAX_STAR_ROUNDS + 1):
-        if _is_star_forest(current, group):
-            break
+    round_no = 0
+    while not _is_star_forest(current, group):
+        round_no += 1
         current = materialize(_small_star(_large_star(current, group), group), f"{work}/round-{round_no}")
-    else:
-        raise RuntimeError("connected components did not converge")
     leaf_of = current.select(group, F.greatest("a", "b").alias("vertex"), F.least("a", "b").alias("centre"))
     labelled = vertices.join(leaf_of, [group, "vertex"], "left").select(
         group, "vertex", F.coalesce("centre", "vertex").alias("component"))
@@ -89,7 +85,7 @@ def connected_components(edges: DataFrame, group: str = "decade") -> DataFrame:
 
 
 def pagerank(edges: DataFrame, group: str = "decade", damping: float = DAMPING,
-             tolerance: float = PAGERANK_TOLERANCE, max_iterations: int = PAGERANK_MAX_ITERATIONS,
+             tolerance: float = PAGERANK_TOLERANCE,
              write_every: int = PAGERANK_WRITE_EVERY) -> DataFrame:
     """Per group and vertex: the PageRank fixed point of the directed graph ``(group, src, dst)``.
 
@@ -127,9 +123,9 @@ def pagerank(edges: DataFrame, group: str = "decade", damping: float = DAMPING,
             F.max("moved").alias("moved")).collect()
 
     stats = group_stats(state)
-    for it in range(1, max_iterations + 1):
-        if max(r["moved"] for r in stats) <= tolerance:
-            break
+    it = 0
+    while max((r["moved"] for r in stats), default=0.0) > tolerance:
+        it += 1
         dangling = F.create_map(*[F.lit(v) for r in stats for v in (r[group], r["dangling"])])
         flows = state.join(routes, [group, "vertex"]).select(
             group, F.col("target").alias("vertex"),

@@ -70,6 +70,17 @@ class CollocationJob:
         self.order = order
         self.stage_format = stage_format
         self.store = StageStore(spark, self.work_dir)
+        self._claim_folder()
+
+    def _claim_folder(self) -> None:
+        """Record the settings with the stages; a folder begun with other settings is refused."""
+        settings = (f"min_npmi={self.min_npmi!r} rel_min_npmi={self.rel_min_npmi!r} n_mode={self.n_mode} "
+                    f"stabilize={self.stabilize} order={self.order} stage_format={self.stage_format}")
+        held = self.store.committed("settings")
+        if held is None:
+            self.store.commit("settings", settings)
+        elif not held.endswith(f"/{settings}"):
+            raise ValueError(f"{self.work_dir} holds a run with other settings: {held.rsplit('/', 1)[-1]}")
 
     # Stage 1 -------------------------------------------------------------
     def pairs(self, records: DataFrame | None = None, stop_words: DataFrame | None = None) -> DataFrame:

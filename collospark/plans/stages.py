@@ -54,7 +54,8 @@ class StageStore:
 
     def commit(self, stage: str, attempt: str) -> None:
         marker = self.spark.createDataFrame([(attempt,)], _MARKER_SCHEMA).coalesce(1)
-        marker.write.mode("errorifexists").text(self._marker(stage))
+        # A marker that an earlier run left half written gains a second line; every line names a whole attempt.
+        marker.write.mode("append").text(self._marker(stage))
         self._known[stage] = f"{self.root}/{stage}/{attempt}"
 
     def write(self, stage: str, df: DataFrame, fmt: str = "parquet", text_stage: str | None = None,

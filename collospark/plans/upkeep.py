@@ -100,24 +100,27 @@ def publish_collocations_table(spark: SparkSession, tables_dir: str, table_root:
 
 # Merging arrival batches of raw values --------------------------------------
 
-def arrival_batches(lines: DataFrame, interval: dt.timedelta = BATCH_INTERVAL) -> list[tuple[int, int]]:
-    """Half-open windows [start, end) of ``arrived_at``, in microseconds, covering every value, oldest first.
+def arrival_batches(lines: DataFrame, interval: dt.timedelta = BATCH_INTERVAL,
+                    after: int | None = None) -> list[tuple[int, int]]:
+    """Windows (start, end] of ``arrived_at``, in microseconds, covering every value since ``after``, oldest first.
 
-    Windows are aligned to the epoch, so the same data always gives the same
-    batches and a restarted run recognises the batches it has merged.
+    A batch ends at the last value that really arrived in its interval, not at
+    the interval's end, so values that arrive later in it belong to the next run.
     """
-    bounds = lines.agg(F.min(F.unix_micros("arrived_at")).alias("lo"),
-                       F.max(F.unix_micros("arrived_at")).alias("hi")).first()
-    if bounds["lo"] is None:
-        return []
     width = int(interval.total_seconds() * 1_000_000)
-    return [(k * width, (k + 1) * width) for k in range(bounds["lo"] // width, bounds["hi"] // width + 1)]
+    at = F.unix_micros("arrived_at")
+    fresh = lines.where(F.col("arrived_at").isNotNull())
+    if after is not None:
+        fresh = fresh.where(F.col("arrived_at") > F.timestamp_micros(F.lit(after)))
+    spans = fresh.groupBy(F.floor(at / width).alias("k")).agg(F.min(at).alias("lo"), F.max(at).alias("hi")).orderBy("k").collect()
+    ends = [r["hi"] for r in spans]
+    return list(zip([spans[0]["lo"] - 1 if after is None else after] + ends[:-1], ends)) if spans else []
 
 
 def in_window(lines: DataFrame, start: int, end: int) -> DataFrame:
-    """Values that arrived in [start, end) (microseconds); the bounds fold to literals the scan can use."""
-    return lines.where((F.col("arrived_at") >= F.timestamp_micros(F.lit(start)))
-                       & (F.col("arrived_at") < F.timestamp_micros(F.lit(end))))
+    """Values that arrived in (start, end] (microseconds); the bounds fold to literals the scan can use."""
+    return lines.where((F.col("arrived_at") > F.timestamp_micros(F.lit(start)))
+                       & (F.col("arrived_at") <= F.timestamp_micros(F.lit(end))))
 
 
 class PairCountUpkeep:
@@ -142,7 +145,7 @@ class PairCountUpkeep:
             microseconds=last)
 
     def merge(self, batch: DataFrame, end: int) -> bool:
-        """Merge one batch of raw values that arrived before ``end`` (microseconds); False if merged before."""
+        """Merge one batch of raw values, the last of which arrived at ``end`` (microseconds); False if merged before."""
         version = end
         if self.counts.is_committed(version):
             return False
@@ -170,7 +173,10 @@ class PairCountUpkeep:
         ``after_each(version)`` runs after each batch's merge is committed, and
         also for a batch merged earlier whose follow-up did not finish.
         """
-        for start, end in arrival_batches(lines, interval):
+        last = self.counts.last_version()
+        if last is not None and after_each is not None:
+            after_each(last)
+        for start, end in arrival_batches(lines, interval, last):
             self.merge(in_window(lines, start, end), end)
             if after_each is not None:
                 after_each(end)

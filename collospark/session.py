@@ -44,7 +44,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting a local one only when none is configured.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is.
-    Only a session without it (a test on one machine) gets a fresh local folder.
+    Only a local session without it (a test on one machine) gets a fresh local
+    folder; a cluster without it is refused, as its machines share no local folder.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -55,6 +56,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("spark.checkpoint.dir must name a folder that driver and executors share")
     local = tempfile.mkdtemp(prefix="collospark-ckpt-")
     sc.setCheckpointDir(local)
     return local

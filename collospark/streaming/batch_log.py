@@ -38,7 +38,7 @@ class BatchLog:
             return False
         attempt = f"batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(f"{self.root}/data/{attempt}")
-        self.spark.createDataFrame([(attempt,)], _MARKER).coalesce(1).write.mode("errorifexists").text(
+        self.spark.createDataFrame([(attempt,)], _MARKER).coalesce(1).write.mode("append").text(
             self._marker(batch_id))
         return True
 
@@ -48,7 +48,9 @@ class BatchLog:
             return self.spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("batch_id",
                                                                                               T.LongType())]))
         markers = self.spark.read.schema(_MARKER).text(f"{self.root}/_commits/*").collect()
-        paths = sorted(f"{self.root}/data/{m['value']}" for m in markers)
+        # A marker left half written and written again names two whole attempts; one of them counts.
+        attempts = {m["value"].split("/")[0]: m["value"] for m in sorted(markers, key=lambda m: m["value"])}
+        paths = sorted(f"{self.root}/data/{a}" for a in attempts.values())
         full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType()),
                                              T.StructField("attempt", T.StringType())])
         rows = self.spark.read.schema(full).option("basePath", f"{self.root}/data").parquet(*paths)

@@ -2,10 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from collospark.plans import ingest, upkeep
+from collospark.plans.collocation import CollocationJob
 from collospark.plans.corpus import EXTRACT_COLLOCATIONS_SQL
+from collospark.plans.stages import StageStore
 from collospark.sources.tables import read_ngram_lines, read_stop_words
 from tests.support import assert_same_rows, duck, duck_frame, rerank_without_ties
 
@@ -131,3 +134,28 @@ def test_incremental_tracks_touched_decades_and_resumes(spark, small_tables, tmp
                     f"WHERE epoch_us(arrived_at) >= {start} AND epoch_us(arrived_at) < {end}")
         want_decades = set(con.execute(ingest.BUILD_DECADE_PAIRS_SQL).df().decade)
         assert set(touched[touched.batch_id == end].decade) == want_decades
+
+
+def test_values_that_arrive_later_in_a_merged_interval_are_merged(spark, tmp_path):
+    at = upkeep.dt.datetime(2026, 3, 2, 8)
+    values = [(i, "s", at + upkeep.dt.timedelta(hours=i), f"red fox\t1990\t{i + 1}") for i in range(3)]
+    lines = spark.createDataFrame(values, "record_id bigint, shard string, arrived_at timestamp, value string").coalesce(1)
+    stop = spark.createDataFrame([("the",)], "word string")
+    table = upkeep.PairCountUpkeep(spark, str(tmp_path / "table"), stop)
+    table.merge_all(lines.where("record_id < 2"), upkeep.dt.timedelta(days=1))
+    table.merge_all(lines, upkeep.dt.timedelta(days=1))
+    assert [tuple(r) for r in table.current().collect()] == [(1990, "red", "fox", 6)]
+
+
+def test_a_half_written_marker_does_not_block_a_restart(spark, tmp_path):
+    store = StageStore(spark, str(tmp_path))
+    (tmp_path / "numbers" / "_committed").mkdir(parents=True)
+    store.write("numbers", spark.range(3))
+    assert StageStore(spark, str(tmp_path)).read("numbers").count() == 3
+
+
+def test_a_run_folder_keeps_its_settings(spark, tmp_path):
+    CollocationJob(spark, str(tmp_path), 0.5, 0.2)
+    CollocationJob(spark, str(tmp_path), 0.5, 0.2)
+    with pytest.raises(ValueError, match="other settings"):
+        CollocationJob(spark, str(tmp_path), 0.1, 0.2)
