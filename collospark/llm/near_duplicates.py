@@ -6,11 +6,11 @@ buckets, and pairs of them are linked if their exact weighted Jaccard
 similarity reaches the threshold. Groups are the connected components.
 
 Buckets are not expanded into all their pairs. Every member is compared with one
-pivot of its bucket, which joins most groups; then only pairs whose components
-still differ are compared, so no link is lost. A large group whose members are
-mostly just below the threshold to each other stays costly, as each of its pairs
-may be the one that links. Buckets, pairs and components are tables on shared
-storage; nothing returns to the driver program.
+pivot of its bucket, which joins most groups; then only members whose components
+still differ are compared, so no link is lost. Small buckets do that pair by
+pair. Large ones are cut into blocks of bounded size, and the overlaps of two
+blocks come from one matrix product. Buckets, links and components are tables on
+shared storage; nothing returns to the driver program.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from collospark.llm.bagminhash import bag_signatures, band_hashes
+from collospark.llm.bagminhash import bag_signatures, band_hashes, mix
 from collospark.llm.text import shingle_hashes, word_hashes
 from collospark.operators.graph import connected_components
 from collospark.session import materialize, scratch_path
@@ -34,6 +34,13 @@ REGISTERS = 64
 BANDS = 16
 #: Documents whose signatures are computed together; bounds a task's working memory.
 SLICE_SHINGLES = 2_000_000
+#: Buckets of more members are compared block by block.
+PAIRED_MEMBERS = 16
+#: Members and shingles of a block, on average; bound the memory of a comparison.
+BLOCK_MEMBERS = 2_000
+BLOCK_SHINGLES = 400_000
+#: Shingles per matrix product.
+BLOCK_COLUMNS = 4_096
 
 
 def _shingle_bag(text):
@@ -98,25 +105,98 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def _apart(shared: DataFrame, roots: DataFrame) -> DataFrame:
-    """Members of the buckets whose members do not all belong to one component yet."""
+    """Members of the buckets whose members do not all belong to one component yet.
+
+    ``members`` is the size of the bucket and ``main`` its most frequent component.
+    """
     placed = shared.join(roots, "doc", "left").select("band", "value", "doc", F.coalesce("root", "doc").alias("root"))
-    split = placed.groupBy("band", "value").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where(F.col("lo") != F.col("hi"))
-    return placed.join(split.select("band", "value"), ["band", "value"])
+    parts = placed.groupBy("band", "value", "root").agg(F.count(F.lit(1)).alias("n"))
+    split = parts.groupBy("band", "value").agg(F.sum("n").alias("members"), F.max_by("root", "n").alias("main"), F.count(F.lit(1)).alias("roots"))
+    return placed.join(split.where(F.col("roots") > 1).drop("roots"), ["band", "value"])
+
+
+def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Shared elements, with multiplicity, of every bag on the left with every bag on the right; bags are sorted."""
+    lengths = np.array([len(b) for b in left + right])
+    owner, element, weight = _weighted(np.concatenate(left + right), lengths)
+    copy = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
+    owner, element = np.repeat(owner, weight), np.repeat(element, weight)
+    element = np.where(copy > 0, mix(element ^ mix(copy.astype(np.uint64))), element)
+    column = np.unique(element, return_inverse=True)[1]
+    on_left = owner < len(left)
+    both = np.bincount(column[on_left], minlength=column.max() + 1).astype(bool) & np.bincount(column[~on_left], minlength=column.max() + 1).astype(bool)
+    column = np.where(both[column], np.cumsum(both)[column] - 1, -1)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(left), len(right)), dtype=np.float32)
+    for start in range(0, int(both.sum()), BLOCK_COLUMNS):
+        at = slice(*np.searchsorted(column, [start, start + BLOCK_COLUMNS]))
+        holds = np.zeros((len(lengths), BLOCK_COLUMNS), dtype=np.float32)
+        holds[owner[at], column[at] - start] = 1
+        shared += holds[:len(left)] @ holds[len(left):].T
+    return shared
+
+
+def _linked_blocks(min_similarity: float):
+    """Links that join the components met in two blocks, as few as it takes."""
+    def compare(part: pd.DataFrame) -> pd.DataFrame:
+        left, right = part[part["is_left"]], part[~part["is_left"]]
+        links = []
+        if len(left) and len(right):
+            shared = overlaps(left["bag"].tolist(), right["bag"].tolist())
+            sizes = [side["bag"].map(len).to_numpy() for side in (left, right)]
+            near = shared >= min_similarity * (sizes[0][:, None] + sizes[1][None, :] - shared.astype(np.float64))
+            label = np.unique(np.concatenate([left["root"], right["root"]]), return_inverse=True)[1]
+            of_left, of_right = np.arange(len(left)), len(left) + np.arange(len(right))
+            docs = right["doc"].to_numpy()
+            for i in of_left[near.any(axis=1)]:
+                linked = np.flatnonzero(near[i])
+                found, first = np.unique(label[of_right[linked]], return_index=True)
+                new = found != label[i]
+                links += [(left["doc"].iat[i], docs[linked[k]]) for k in first[new]]
+                if new.any():
+                    label[np.isin(label, found)] = label[i]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return compare
+
+
+def _block_links(apart: DataFrame, bags: DataFrame, min_similarity: float) -> DataFrame:
+    """Links between the components in large buckets.
+
+    Members outside a bucket's main component stand on the left, all members on the
+    right, and every block of the left meets every block of the right.
+    """
+    held = apart.join(bags, "doc")
+    stray = F.col("root") != F.col("main")
+    sizes = apart.join(bags.select("doc", F.size("bag").alias("n")), "doc").groupBy("band", "value").agg(*[
+        F.ceil(F.greatest(F.sum(F.when(of, 1)) / BLOCK_MEMBERS, F.sum(F.when(of, F.col("n"))) / BLOCK_SHINGLES)).cast("int").alias(name)
+        for name, of in (("lefts", stray), ("rights", F.lit(True)))])
+    sized = held.join(sizes, ["band", "value"])
+    own = [F.pmod(F.xxhash64("doc"), F.col(n)).cast("int") for n in ("lefts", "rights")]
+    every = [F.sequence(F.lit(0), F.col(n) - 1) for n in ("lefts", "rights")]
+    as_left = sized.where(stray).select("*", F.lit(True).alias("is_left"), own[0].alias("i"), F.explode(every[1]).alias("j"))
+    as_right = sized.select("*", F.lit(False).alias("is_left"), F.explode(every[0]).alias("i"), own[1].alias("j"))
+    rows = as_left.unionByName(as_right).select("band", "value", "i", "j", "is_left", "doc", "root", "bag")
+    return rows.groupBy("band", "value", "i", "j").applyInPandas(_linked_blocks(min_similarity), "a bigint, b bigint")
 
 
 def _link_buckets(shared: DataFrame, bags: DataFrame, min_similarity: float, work: str) -> DataFrame:
     """Components (doc, root) of the graph of similar pairs that share a bucket.
 
-    Each member is compared with one pivot of its bucket first; then the pairs
-    that are still in different components.
+    Each member is compared with one pivot of its bucket first; then those that
+    are still in different components.
     """
     pivots = shared.groupBy("band", "value").agg(F.min("doc").alias("a"))
     stars = shared.join(pivots, ["band", "value"]).where(F.col("doc") != F.col("a")).select("a", F.col("doc").alias("b")).distinct()
     links = materialize(_verified(stars, bags, min_similarity), f"{work}/star-links")
     apart = materialize(_apart(shared, materialize(_components(links), f"{work}/star-roots")), f"{work}/apart")
-    left, right = (apart.select("band", "value", F.col("doc").alias(n), F.col("root").alias(f"root_{n}")) for n in "ab")
+    small = apart.where(F.col("members") <= PAIRED_MEMBERS)
+    left, right = (small.select("band", "value", F.col("doc").alias(n), F.col("root").alias(f"root_{n}")) for n in "ab")
     rest = left.join(right, ["band", "value"]).where((F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b"))).select("a", "b").distinct()
-    links = links.unionByName(materialize(_verified(rest.join(stars, ["a", "b"], "left_anti"), bags, min_similarity), f"{work}/rest-links"))
+    links = links.unionByName(materialize(_verified(rest.join(stars, ["a", "b"], "left_anti"), bags, min_similarity), f"{work}/pair-links"))
+    large = apart.where(F.col("members") > PAIRED_MEMBERS)
+    links = links.unionByName(materialize(_block_links(large, bags, min_similarity), f"{work}/block-links"))
     return materialize(_components(links), f"{work}/roots")
 
 

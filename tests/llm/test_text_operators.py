@@ -12,7 +12,7 @@ from collospark.llm.bagminhash import bag_signatures
 from collospark.llm.containment import find_contained
 from collospark.llm.decontaminate import drop_contaminated
 from collospark.llm.licenses import scan_licenses
-from collospark.llm.near_duplicates import near_duplicate_groups, weighted_jaccard
+from collospark.llm.near_duplicates import near_duplicate_groups, overlaps, weighted_jaccard
 from collospark.llm.packing import best_fit, pack_documents
 from collospark.llm.quality_rules import judge_quality
 from collospark.llm.repeated_spans import remove_repeated_spans
@@ -93,6 +93,36 @@ def test_near_copies_form_groups(spark):
     assert weighted_jaccard(np.array([1, 1, 2]), np.array([1, 2, 3])) == 0.5
 
 
+def test_block_overlaps_equal_pairwise_ones():
+    rng = np.random.default_rng(4)
+    bags = [np.sort(rng.integers(0, 40, rng.integers(1, 60))) for _ in range(30)]
+    shared = overlaps(bags[:12], bags[12:])
+    for i, a in enumerate(bags[:12]):
+        for j, b in enumerate(bags[12:]):
+            assert shared[i, j] / (len(a) + len(b) - shared[i, j]) == pytest.approx(weighted_jaccard(a, b))
+
+
+def test_groups_of_many_borderline_copies_equal_brute_force(spark):
+    """Edited copies of one text, mostly just below the threshold to each other."""
+    rng = random.Random(8)
+    base = prose(21, 200).split()
+    docs = {}
+    for i in range(150):
+        copy = list(base)
+        for at in rng.sample(range(200), 2 + i % 3):
+            copy[at] = f"edit{i}x{at}"
+        docs[i] = " ".join(copy)
+    bags = [Counter(zip(*[re.sub("[.]", "", t).split()[k:] for k in range(5)])) for t in docs.values()]
+    group = list(range(150))
+    for i in range(150):
+        for j in range(i):
+            if group[i] != group[j] and (bags[i] & bags[j]).total() >= 0.8 * (bags[i] | bags[j]).total():
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < 150
+    assert {r.doc_id: r.group_id for r in near_duplicate_groups(frame(spark, docs.items())).collect()} == dict(enumerate(group))
+
+
 def test_later_copies_of_a_passage_are_cut(spark):
     passage = prose(11, 64) + "\n"
     docs = [(1, prose(12, 40) + "\n" + passage + prose(13, 40)), (2, prose(14, 40) + "\n" + passage + prose(15, 40)), (3, prose(16, 80))]
