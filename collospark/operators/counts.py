@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collospark.functions.expressions import decade_of
-from collospark.operators.joins import join_small
 from collospark.operators.stopwords import remove_stopword_pairs
 
 
@@ -60,34 +59,21 @@ def decade_token_totals(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("decade").agg(F.sum("c12").cast("bigint").alias("tokens"))
 
 
-def attach_first_word_count(pairs: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
-    """Add c1 to every pair by joining the first-word marginal on (decade, w1).
-
-    The marginal holds one row per key, so the join never changes the row count.
-    """
-    firsts = first_word_counts(pairs) if firsts is None else firsts
-    return join_small(pairs, firsts, ["decade", "w1"])
-
-
-def attach_second_word_count(pairs: DataFrame, seconds: DataFrame | None = None) -> DataFrame:
-    """Add c2 to every pair by joining the second-word marginal on (decade, w2)."""
-    seconds = second_word_counts(pairs) if seconds is None else seconds
-    return join_small(pairs, seconds, ["decade", "w2"])
-
+def word_marginals(pairs: DataFrame) -> DataFrame:
+    """Per decade and word: c1 (first position) and c2 (second position), 0 where absent."""
+    places = F.array(F.struct(F.col("w1").alias("word"), F.col("c12").alias("c1"), F.lit(0).cast("bigint").alias("c2")),
+                     F.struct(F.col("w2").alias("word"), F.lit(0).cast("bigint").alias("c1"), F.col("c12").alias("c2")))
+    return (pairs.select("decade", F.inline(places)).groupBy("decade", "word")
+            .agg(F.sum("c1").cast("bigint").alias("c1"), F.sum("c2").cast("bigint").alias("c2")))
 
-def attach_decade_size(df: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Add n by decade; the per-decade table is checked and broadcast."""
-    return join_small(df, sizes, "decade")
 
+def pair_occurrences(records: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """The filtered corpus as (decade, w1, w2, c12) rows, a pair once per row that counts it.
 
-def word_marginals(pairs: DataFrame) -> DataFrame:
-    """Per decade and word: c1 (first position) and c2 (second position), 0 where absent."""
-    firsts = first_word_counts(pairs).select("decade", F.col("w1").alias("word"), "c1")
-    seconds = second_word_counts(pairs).select("decade", F.col("w2").alias("word"), "c2")
-    both = firsts.join(seconds, ["decade", "word"], "full")
-    return both.select("decade", "word",
-                       F.coalesce("c1", F.lit(0)).cast("bigint").alias("c1"),
-                       F.coalesce("c2", F.lit(0)).cast("bigint").alias("c2"))
+    Sums over words or decades take these rows as they are, which saves a shuffle
+    of all distinct pairs; counting pairs needs ``decade_pairs``.
+    """
+    return filtered_records(records, stop_words).select("decade", "w1", "w2", F.col("match_count").cast("bigint").alias("c12"))
 
 
 def decade_pairs(records: DataFrame, stop_words: DataFrame) -> DataFrame:

@@ -66,19 +66,19 @@ def count_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def first_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per decade and first word: c1."""
     records, stop = corpus(spark, tables_dir)
-    return C.first_word_counts(C.decade_pairs(records, stop))
+    return C.first_word_counts(C.pair_occurrences(records, stop))
 
 
 def second_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per decade and second word: c2."""
     records, stop = corpus(spark, tables_dir)
-    return C.second_word_counts(C.decade_pairs(records, stop))
+    return C.second_word_counts(C.pair_occurrences(records, stop))
 
 
 def word_marginals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per decade and word: its counts in first and in second position."""
     records, stop = corpus(spark, tables_dir)
-    return C.word_marginals(C.decade_pairs(records, stop))
+    return C.word_marginals(C.pair_occurrences(records, stop))
 
 
 def decade_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def decade_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decade_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per decade: the sum of its remaining counts."""
     records, stop = corpus(spark, tables_dir)
-    return C.decade_token_totals(C.decade_pairs(records, stop))
+    return C.decade_token_totals(C.pair_occurrences(records, stop))
 
 
 # Scoring --------------------------------------------------------------------
