@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from collospark.operators.counts import (decade_pairs, decade_sizes, decade_token_totals, first_word_counts,
                                          second_word_counts)
 from collospark.operators.joins import join_small
-from collospark.operators.scores import decade_npmi_totals, fail_on_violations, with_npmi
+from collospark.operators.scores import decade_npmi_totals, fail_on_violations, score_violations, with_npmi
 from collospark.operators.selection import (attach_decade_npmi_total, order_collocations, select_collocations,
                                             validate_thresholds)
 from collospark.plans.stages import StageStore
@@ -101,9 +101,11 @@ class CollocationJob:
                     decade_token_totals(pairs).withColumnRenamed("tokens", "n")
                 self.store.write("decade_sizes", sizes)
             if not self.store.is_complete("pairs_c1"):
-                with_c1 = join_small(pairs, first_word_counts(pairs).persist(), ["decade", "w1"])
+                firsts = first_word_counts(pairs).persist()
+                with_c1 = join_small(pairs, firsts, ["decade", "w1"])
                 self.store.write("pairs_c1", with_c1.select("decade", "w1", "w2", "c12", "c1"),
                                  fmt=self.stage_format, text_stage="pairs_c1")
+                firsts.unpersist()
         return self.store.read("pairs_c1", fmt=self.stage_format, text_stage="pairs_c1")
 
     def decade_sizes(self, records=None, stop_words=None) -> DataFrame:
@@ -123,11 +125,18 @@ class CollocationJob:
                 if self.on_violation == "fail":
                     counted = fail_on_violations(counted)
                 self.store.write("scores", with_npmi(counted).select(*SCORED_COLUMNS))
+                seconds.unpersist()
             if not self.store.is_complete("decade_totals"):
                 scored = self.store.read("scores")
                 self.store.write("decade_totals", decade_npmi_totals(scored, self.stabilize))
         return self.store.read("scores")
 
+    def violations(self, records=None, stop_words=None) -> DataFrame:
+        """Pairs whose counts leave the score undefined, with the reason; committed beside the scores."""
+        if not self.store.is_complete("violations"):
+            self.store.write("violations", score_violations(self.scores(records, stop_words)))
+        return self.store.read("violations")
+
     def decade_totals(self, records=None, stop_words=None) -> DataFrame:
         """Per decade: npmi_units and npmi_total."""
         self.scores(records, stop_words)

@@ -168,9 +168,10 @@ def build_first_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_pair_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Third stage on its own: every pair's score; decade totals are committed beside it."""
+    """Third stage on its own: every pair's score; decade totals and undefined scores are committed beside it."""
     job, (records, stop) = scored_corpus(spark, tables_dir, "pair-scores-stage")
-    return job.scores(records, stop).select("decade", "w1", "w2", "npmi")
+    job.violations(records, stop)
+    return job.scores().select("decade", "w1", "w2", "npmi")
 
 
 def select_ordered_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,3 +39,16 @@ def test_matches_reference_sql(spark, tables_root, folder, name, sql):
         ties = {"npmi": 0.5, "rel_npmi": 0.2}
         actual, expected = drop_threshold_ties(actual, ties), drop_threshold_ties(expected, ties)
     assert_same_rows(actual, expected)
+
+
+def test_score_stage_commits_violations(spark, tables_root):
+    tables = os.path.join(tables_root, "odd")
+    job, inputs = corpus.scored_corpus(spark, tables, "violations-test")
+    found = job.violations(*inputs)
+    expected = duck_frame(tables, corpus.SCORE_VIOLATIONS_SQL)
+    assert len(expected) > 0
+    assert_same_rows(found.select(*expected.columns).toPandas(), expected)
+
+
+def test_score_stage_alone(spark, small_tables):
+    assert_same_rows(corpus.build_pair_scores(spark, small_tables).toPandas(), duck_frame(small_tables, corpus.PAIR_SCORES_SQL))
