@@ -4,23 +4,15 @@ Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and
 quantiles its mergeable quantile summaries (``percentile_approx``); both are
 partial aggregates, so only small sketches cross the network.
 
-Heavy pairs use mergeable top-k summaries. Every task sums its own rows per
-pair and keeps only the ``k`` largest sums of each decade; the summaries are
-then added up by pair in one small shuffle. A pair missing from a task's
-summary has a sum there no larger than the task's (k+1)-th largest, which is at
-most 1/(k+1) of the task's tokens, so every estimate falls short of the true
-count by less than ``tokens / (k + 1)`` and is never above it (counts are not
-negative).
+Heavy pairs are found in two passes. The first sums the counts of every decade
+in a fixed number of hash buckets; a heavy pair makes its bucket heavy, and a
+decade has few heavy buckets. The second sums only the pairs in those, exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from collospark.operators.joins import join_small
 
@@ -28,11 +20,8 @@ from collospark.operators.joins import join_small
 DISTINCT_RSD = 0.005
 # Quantile summaries keep the rank error within 1 / accuracy of the row count.
 QUANTILE_ACCURACY = 100000
-# Pair sums each task keeps per decade; bounds the count error by tokens / (k + 1).
-HEAVY_PAIRS_PER_TASK = 20000
-
-_SUMMARY_SCHEMA = T.StructType([T.StructField("decade", T.IntegerType()), T.StructField("w1", T.StringType()),
-                                T.StructField("w2", T.StringType()), T.StructField("local_c12", T.LongType())])
+# Hash buckets per decade in the search for heavy pairs.
+HEAVY_BUCKETS = 65536
 
 
 def approx_distinct(*cols) -> Column:
@@ -51,35 +40,14 @@ def approx_quantiles(df: DataFrame, group_cols: list[str], value: str, quantiles
                                                             F.col("value").cast("double"))
 
 
-def _top_sums_per_task(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = None
-        for batch in batches:
-            part = batch.groupby(["decade", "w1", "w2"], sort=False, dropna=False)["match_count"].sum()
-            sums = part if sums is None else sums.add(part, fill_value=0)
-        if sums is None or sums.empty:
-            return
-        frame = sums.rename("local_c12").reset_index()
-        top = frame.sort_values("local_c12", ascending=False).groupby("decade", sort=False).head(k)
-        yield top.astype({"decade": "int32", "local_c12": "int64"})[["decade", "w1", "w2", "local_c12"]]
-    return summarize
-
-
-def heavy_pairs(records: DataFrame, share: float = 0.001, error: float = 0.0001,
-                per_task: int = HEAVY_PAIRS_PER_TASK) -> DataFrame:
-    """Pairs carrying at least ``share`` of their decade's tokens, with counts within ``error`` of the tokens.
+def heavy_pairs(records: DataFrame, share: float = 0.001, buckets: int = HEAVY_BUCKETS) -> DataFrame:
+    """Pairs carrying at least ``share`` of their decade's tokens, with their exact counts.
 
-    ``records`` holds decade, w1, w2 and match_count. Every pair at or above
-    the share is returned; a pair below ``share - error`` never is; each
-    ``c12_estimate`` is within ``tokens / (per_task + 1)`` of the true count.
+    ``records`` holds decade, w1, w2 and match_count, which is never negative.
     """
-    slack = 1.0 / (per_task + 1)
-    if slack > error:
-        raise ValueError("per_task is too small for the requested error")
-    rows = records.select("decade", "w1", "w2", "match_count")
-    tokens = rows.groupBy("decade").agg(F.sum("match_count").cast("double").alias("_tokens"))
-    summaries = rows.mapInPandas(_top_sums_per_task(per_task), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("decade", "w1", "w2").agg(F.sum("local_c12").cast("double").alias("c12_estimate"))
-    with_tokens = join_small(merged, tokens, "decade")
-    return (with_tokens.where(F.col("c12_estimate") >= (F.lit(share) - F.lit(slack)) * F.col("_tokens"))
-            .select("decade", "w1", "w2", "c12_estimate"))
+    rows = records.select("decade", "w1", "w2", "match_count", F.pmod(F.xxhash64("w1", "w2"), F.lit(buckets)).alias("bucket"))
+    sums = rows.groupBy("decade", "bucket").agg(F.sum("match_count").alias("n"))
+    least = F.lit(share) * F.sum("n").over(Window.partitionBy("decade"))
+    heavy = sums.withColumn("least", least).where(F.col("n") >= F.col("least")).select("decade", "bucket", "least")
+    counts = join_small(rows, heavy, ["decade", "bucket"]).groupBy("decade", "w1", "w2", "least").agg(F.sum("match_count").alias("n"))
+    return counts.where(F.col("n") >= F.col("least")).select("decade", "w1", "w2", F.col("n").cast("double").alias("c12_estimate"))

@@ -56,22 +56,15 @@ def test_heavy_pairs_bounds(spark, tables_root, folder):
         assert abs(estimate - c12) <= 0.0001 * tokens
 
 
-def test_heavy_pairs_with_many_small_tasks(spark, tables_root):
-    """Summaries from many tasks, each keeping few pairs, still meet the bound."""
+def test_heavy_pairs_with_crowded_buckets(spark, tables_root):
+    """Light pairs that share a bucket with others are told apart by their exact counts."""
     from collospark.operators.approx import heavy_pairs
     tables = os.path.join(tables_root, "sf0.01")
     rows = filtered_records(*corpus.corpus(spark, tables)).repartition(16)
-    got = {(r.decade, r.w1, r.w2): r.c12_estimate
-           for r in heavy_pairs(rows, share=0.01, error=0.005, per_task=200).collect()}
+    got = {(r.decade, r.w1, r.w2): r.c12_estimate for r in heavy_pairs(rows, share=0.01, buckets=50).collect()}
     pairs = duck_frame(tables, corpus.SCORED_PAIRS_SQL + "SELECT p.decade, w1, w2, c12, tokens FROM pairs p "
                                                          "JOIN sz USING (decade)")
-    exact = {(r.decade, r.w1, r.w2): (r.c12, r.tokens) for r in pairs.itertuples()}
-    for key, (c12, tokens) in exact.items():
-        if c12 >= 0.01 * tokens:
-            assert key in got
-    for key, estimate in got.items():
-        c12, tokens = exact[key]
-        assert c12 - 0.005 * tokens <= estimate <= c12
+    assert got == {(r.decade, r.w1, r.w2): r.c12 for r in pairs.itertuples() if r.c12 >= 0.01 * r.tokens}
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
