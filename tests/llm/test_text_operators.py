@@ -130,6 +130,17 @@ def test_later_copies_of_a_passage_are_cut(spark):
     assert got == {1: docs[0][1], 2: docs[1][1].replace(passage, ""), 3: docs[2][1]}
 
 
+def test_passages_are_cut_wherever_they_begin(spark):
+    """Two long sentences inside other sentences, lines of one word, and a text without any sentence."""
+    long = f"{prose(31, 30).replace('.', '')}. {prose(32, 30).replace('.', '')}"
+    lines = "\n".join(prose(33, 60).replace(".", "").split())
+    flat = prose(34, 50).replace(".", "")
+    docs = [(1, f"before {long} after"), (2, f"other words {long} go on"), (3, lines), (4, lines), (5, flat), (6, f"{flat} new"),
+            (7, flat.rsplit(" ", 1)[0] + " changed")]
+    got = {r.doc_id: (r.text, r.removed_sentences) for r in remove_repeated_spans(frame(spark, docs)).collect()}
+    assert got == {i: (t, 0) for i, t in docs} | {2: ("other words go on", 2), 4: ("", 60), 6: ("new", 1)}
+
+
 def test_packing_keeps_every_word_once_within_capacity(spark):
     docs = [(i, "w " * n) for i, n in enumerate([1, 5, 9, 33, 16, 15, 8, 7, 3, 40])]
     rows = pack_documents(frame(spark, docs), (8, 16)).collect()
