@@ -1,10 +1,9 @@
 """Language-model scores of documents by stupid backoff, as joins and sums.
 
 After Brants et al. (2007). The model is a table of n-grams with their relative
-frequency given the words before; n-grams of two or more words seen only once are
-left out, as they say nothing about other texts. A word is scored by the longest
-n-gram in the table that ends at it, times ``BACKOFF`` for each shorter step, and a
-document by the mean logarithm over its words.
+frequency given the words before, those seen once included. A word is scored by
+the longest n-gram in the table that ends at it, times ``BACKOFF`` for each shorter
+step, and a document by the mean logarithm over its words.
 
 Counts cover the whole corpus and are combined map-side; tables are partitioned
 by the hash of the n-gram, and adaptive execution splits frequent ones.
@@ -22,8 +21,7 @@ from collospark.operators.joins import join_small
 from collospark.session import materialize, scratch_path
 
 BACKOFF = 0.4
-ORDER = 2
-MIN_COUNT = 2
+ORDER = 3
 
 
 def exploded_ngrams(docs: DataFrame, order: int) -> DataFrame:
@@ -45,7 +43,7 @@ def ngram_model(corpus: DataFrame, order: int, work: str) -> list[DataFrame]:
     tables = [counts[0].select("gram", F.log(F.col("n") / total).alias("weight"))]
     for n in range(2, order + 1):
         seen = grams.where(F.col(f"g{n}").isNotNull()).groupBy(F.col(f"g{n}").alias("gram"), F.col(f"context{n}").alias("context"))
-        counts.append(materialize(seen.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_COUNT), f"{work}/count-{n}"))
+        counts.append(materialize(seen.agg(F.count(F.lit(1)).alias("n")), f"{work}/count-{n}"))
         context = counts[n - 2].select(F.col("gram").alias("context"), F.col("n").alias("context_n"))
         tables.append(join_small(counts[n - 1], context, "context").select("gram", F.log(F.col("n") / F.col("context_n")).alias("weight")))
     return tables

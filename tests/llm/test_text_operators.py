@@ -180,10 +180,10 @@ def test_longest_url_rule_decides(spark):
     assert [r.verdict for r in judge_urls(pages, rules).orderBy("page_id").collect()] == list(cases.values())
 
 
-def test_backoff_scores_by_hand(spark):
-    got = {r.doc_id: (r.n_words, r.score) for r in score_documents(frame(spark, [(1, "a b a b"), (2, None)])).collect()}
-    want = np.mean([np.log(0.4 * 0.5), np.log(2 / 2), np.log(0.4 * 0.5), np.log(2 / 2)])
-    assert got[1] == (4, pytest.approx(want)) and got[2] == (0, None)
+@pytest.mark.parametrize("order, shares", [(2, [0.4 * 2 / 4, 2 / 2, 1 / 2, 2 / 2]), (3, [0.4 ** 2 * 2 / 4, 0.4 * 2 / 2, 1 / 2, 1 / 1])])
+def test_backoff_scores_by_hand(spark, order, shares):
+    got = {r.doc_id: (r.n_words, r.score) for r in score_documents(frame(spark, [(1, "a b a b"), (2, None)]), order=order).collect()}
+    assert got[1] == (4, pytest.approx(np.mean(np.log(shares)))) and got[2] == (0, None)
 
 
 def test_toxicity_without_examples_and_with(spark):
