@@ -69,6 +69,22 @@ def test_license_notice(spark):
     assert [(r.doc_id, r.license) for r in found] == [(1, "MIT")]
 
 
+def test_gnu_licenses_are_told_apart(spark):
+    """Notices in their usual wordings, between made-up prose."""
+    names = {"GPL-2.0": ("General", "2"), "GPL-3.0": ("General", "3"), "LGPL-2.0": ("Library General", "2"), "LGPL-2.1": ("Lesser General", "2.1"),
+             "LGPL-3.0": ("Lesser General", "3"), "AGPL-3.0": ("Affero General", "3"), "GPL": ("General", None), "LGPL": ("Lesser General", None), "AGPL": ("Affero General", None)}
+    texts = []
+    for license, (name, version) in names.items():
+        header = f"you can redistribute it and/or modify it under the terms of the GNU {name} Public License"
+        texts.append((license, f"This work is licensed under the GNU {name} Public License" + (f", version {version}." if version else ".")))
+        texts.append((license, f"{header} as published by the Free Software Foundation" + (f"; either version {version} of the License, or (at your option) any later version." if version else ".")))
+        if version:
+            texts.append((license, f"{header} version {version} as published by the Free Software Foundation."))
+    docs = [(i, f"{prose(300 + i, 40)}\n{t}\n{prose(400 + i, 40)}") for i, (_, t) in enumerate(texts)]
+    found = {(r.doc_id, r.license) for r in scan_licenses(frame(spark, docs)).collect()}
+    assert found == {(i, license) for i, (license, _) in enumerate(texts)}
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     a, b = rng.integers(0, 6, 80), rng.integers(0, 6, 80)
