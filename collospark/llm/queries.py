@@ -11,6 +11,7 @@ from collospark.llm.licenses import scan_licenses
 from collospark.llm.near_duplicates import near_duplicate_groups
 from collospark.llm.packing import pack_documents
 from collospark.llm.quality_rules import judge_quality
+from collospark.llm.repeated_bytes import remove_repeated_bytes
 from collospark.llm.repeated_spans import remove_repeated_spans
 from collospark.llm.sharding import assign_shards
 from collospark.llm.toxicity import REJECT_SCORE, ToxicityModel, fit_toxicity, score_toxicity
@@ -88,3 +89,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's counts and verdict by the quality rules."""
     judged = judge_quality(read(spark, tables_dir, "documents").select("doc_id", "text"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_stop_words")
+
+
+def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document lies in long byte strings found elsewhere too, and the hash of the rest."""
+    cut = remove_repeated_bytes(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    return cut.select("doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).cast("bigint").alias("n_removed"),
+                      F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
