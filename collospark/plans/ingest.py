@@ -1,56 +1,108 @@
 """Outputs over the raw corpus values (``ngram_lines``).
 
-Parsing writes its accepted records and its rejects once, as typed tables in a
-fresh folder under the checkpoint folder, and every later step reads those:
-the raw text is parsed a single time however many outputs use it.
+Parsing writes every record once, the typed ones and the rejects together, and
+every later step reads that table. ``extract_from_values`` is the whole
+collocation job over raw values, from any source; given a run folder it resumes
+from the last complete stage.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from collospark.operators.selection import validate_thresholds
+from collospark.operators.stopwords import mark_stop_rows
 from collospark.plans.collocation import CollocationJob
 from collospark.plans.corpus import MIN_NPMI, REL_MIN_NPMI
+from collospark.plans.stages import StageStore
 from collospark.session import scratch_path
-from collospark.sources.ngram_text import (accepted_records, classify_records, rejected_records,
+from collospark.sources.ngram_text import (accepted_records, classify_records, read_ngram_sequencefile, rejected_records,
                                            split_ngram_values)
 from collospark.sources.tables import read_ngram_lines, read_stop_words
 
 
 class ParsedCorpus:
-    """Raw corpus values parsed once into ``accepted`` and ``rejected`` tables under ``work_dir``."""
+    """Raw corpus values parsed once into a table under ``work_dir``, committed when complete."""
 
     def __init__(self, lines: DataFrame, work_dir: str, keep: list[str] | None = None):
         self.lines = lines
-        self.work_dir = work_dir.rstrip("/")
         self.keep = keep or []
-        self._accepted = None
-        self._rejected = None
-
-    def _parse(self) -> None:
-        classified = classify_records(split_ngram_values(self.lines, keep=self.keep))
-        # Rejects are a small share; written first, they become the quarantine table.
-        rejected_records(classified, keep=self.keep).write.mode("errorifexists").parquet(
-            f"{self.work_dir}/rejected")
-        accepted_records(classified).write.mode("errorifexists").parquet(f"{self.work_dir}/accepted")
-        spark = self.lines.sparkSession
-        self._accepted = spark.read.parquet(f"{self.work_dir}/accepted")
-        self._rejected = spark.read.parquet(f"{self.work_dir}/rejected")
+        self.store = StageStore(lines.sparkSession, work_dir)
+
+    def _records(self) -> DataFrame:
+        if not self.store.is_complete("parsed"):
+            classified = classify_records(split_ngram_values(self.lines, keep=self.keep))
+            # The text of an accepted record is in its columns.
+            self.store.write("parsed", classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
+        return self.store.read("parsed")
 
     @property
     def accepted(self) -> DataFrame:
         """Typed records: record_id, line_no, w1, w2, year, match_count, decade."""
-        if self._accepted is None:
-            self._parse()
-        return self._accepted
+        return accepted_records(self._records())
 
     @property
     def rejected(self) -> DataFrame:
-        """The quarantine table: record_id, line_no, [keep columns,] line, reason."""
-        if self._rejected is None:
-            self._parse()
-        return self._rejected
+        """The quarantine: record_id, line_no, [keep columns,] line, reason."""
+        return rejected_records(self._records(), keep=self.keep)
+
+
+def default_stop_words(spark: SparkSession, language: str = "english") -> DataFrame:
+    """The stop words that Spark ships for ``language``, for runs without a list of their own: word."""
+    return spark.createDataFrame([(w,) for w in StopWordsRemover.loadDefaultStopWords(language)], "word string")
+
+
+def strict_blockers(lines: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Records on which a strict run stops: record_id, line_no, line, reason (bad_year or bad_count).
+
+    Short records are skipped by every run. An unreadable year always stops a strict
+    run; an unreadable count does so unless a stop word drops the record before its
+    count is read.
+    """
+    unread = classify_records(split_ngram_values(lines)).where(F.col("reason").isin("bad_year", "bad_count"))
+    marked = mark_stop_rows(unread, stop_words)
+    return marked.where((F.col("reason") == "bad_year") | ~F.col("is_stop")).select("record_id", "line_no", "line", "reason")
+
+
+def fail_on_blockers(lines: DataFrame, stop_words: DataFrame) -> None:
+    """Raise ValueError naming the first record on which a strict run stops, if there is one."""
+    first = strict_blockers(lines, stop_words).agg(F.min(F.struct("record_id", "line_no", "reason", "line")).alias("r")).first()["r"]
+    if first is not None:
+        raise ValueError(f"record {first['record_id']}, line {first['line_no']}: {first['reason']}: {first['line']!r}")
+
+
+def extract_from_values(spark: SparkSession, lines: DataFrame, stop_words: DataFrame | None = None, work_dir: str | None = None,
+                        min_npmi=MIN_NPMI, rel_min_npmi=REL_MIN_NPMI, on_error: str = "skip", **options) -> DataFrame:
+    """The whole job over raw values (record_id, value): parse, filter, count, score, select, rank, write result files.
+
+    ``on_error="skip"`` sets malformed records aside (``ParsedCorpus.rejected`` of
+    ``work_dir``/parsed); ``"fail"`` checks all records first and stops before anything is
+    written. Thresholds are checked before any work. Without stop words, Spark's English
+    ones are used. A run repeated with the same ``work_dir`` resumes after its last
+    complete stage. Other options are those of ``CollocationJob``.
+    """
+    if on_error not in ("skip", "fail"):
+        raise ValueError(f"on_error must be 'skip' or 'fail', not {on_error!r}")
+    validate_thresholds(min_npmi, rel_min_npmi)
+    stop_words = default_stop_words(spark) if stop_words is None else stop_words
+    if on_error == "fail":
+        fail_on_blockers(lines, stop_words)
+    work = work_dir or scratch_path(spark, "from-values")
+    job = CollocationJob(spark, f"{work}/run", min_npmi, rel_min_npmi, **options)
+    parsed = None if job.store.is_complete("pairs") else ParsedCorpus(lines, f"{work}/parsed").accepted
+    return job.run(parsed, stop_words)
+
+
+def extract_from_sequencefiles(spark: SparkSession, path: str, stop_words: DataFrame | None = None, **options) -> DataFrame:
+    """The whole job over a folder of Hadoop SequenceFiles, compressed or not; options as for ``extract_from_values``."""
+    return extract_from_values(spark, read_ngram_sequencefile(spark, path), stop_words, **options)
+
+
+def strict_run_blockers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record that would stop a strict run over the raw values; none means that it counts what any run counts."""
+    return strict_blockers(read_ngram_lines(spark, tables_dir, ["record_id", "value"]), read_stop_words(spark, tables_dir))
 
 
 def split_ngram_values_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,29 +143,21 @@ def reject_counts_by_shard(spark: SparkSession, tables_dir: str) -> DataFrame:
                            for c in ("records", "accepted", "short", "bad_year", "bad_count")])
 
 
-def _lines_job(spark: SparkSession, tables_dir: str, label: str, **options) -> tuple[CollocationJob, DataFrame,
-                                                                                      DataFrame]:
-    work = scratch_path(spark, label)
-    parsed = ParsedCorpus(read_ngram_lines(spark, tables_dir, ["record_id", "value"]), f"{work}/parsed")
-    job = CollocationJob(spark, f"{work}/run", options.pop("min_npmi", MIN_NPMI),
-                         options.pop("rel_min_npmi", REL_MIN_NPMI), **options)
-    return job, parsed.accepted.select("w1", "w2", "year", "match_count"), read_stop_words(spark, tables_dir)
-
-
 def build_decade_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First stage from raw values: parse (rejects set aside), drop stop words, sum per decade pair.
 
     The stage is written as tab-separated text, as text-reading tools expect it.
     """
-    job, records, stop = _lines_job(spark, tables_dir, "decade-pairs", stage_format="text")
-    return job.pairs(records, stop)
+    work = scratch_path(spark, "decade-pairs")
+    parsed = ParsedCorpus(read_ngram_lines(spark, tables_dir, ["record_id", "value"]), f"{work}/parsed")
+    return CollocationJob(spark, f"{work}/run", MIN_NPMI, REL_MIN_NPMI, stage_format="text").pairs(parsed.accepted, read_stop_words(spark, tables_dir))
 
 
-def extract_collocations_from_lines(spark: SparkSession, tables_dir: str, min_npmi=MIN_NPMI,
-                                    rel_min_npmi=REL_MIN_NPMI) -> DataFrame:
-    """The whole job from raw values: parse, quarantine, filter, count, score, select, rank."""
-    job, records, stop = _lines_job(spark, tables_dir, "from-lines", min_npmi=min_npmi, rel_min_npmi=rel_min_npmi)
-    return job.run(records, stop)
+def extract_collocations_from_lines(spark: SparkSession, tables_dir: str, min_npmi=MIN_NPMI, rel_min_npmi=REL_MIN_NPMI,
+                                    work_dir: str | None = None) -> DataFrame:
+    """The whole job from the table of raw values."""
+    lines = read_ngram_lines(spark, tables_dir, ["record_id", "value"])
+    return extract_from_values(spark, lines, read_stop_words(spark, tables_dir), work_dir, min_npmi, rel_min_npmi)
 
 
 # Reference SQL (DuckDB) for checking the outputs above; the view ngram_lines holds the raw values.
@@ -169,3 +213,8 @@ EXTRACT_COLLOCATIONS_FROM_LINES_SQL = lines_as_corpus_sql("""
 SELECT decade, npmi, w1, w2,
   CAST(row_number() OVER (PARTITION BY decade ORDER BY round(npmi, 9) DESC, w1, w2) AS INTEGER) AS position
 FROM kept""")
+STRICT_RUN_BLOCKERS_SQL = RECORD_LINES_SQL + """
+SELECT record_id, line_no, line, reason FROM classified
+WHERE reason = 'bad_year' OR reason = 'bad_count'
+  AND lower(w1) NOT IN (SELECT lower(word) FROM stop_words WHERE word IS NOT NULL)
+  AND lower(w2) NOT IN (SELECT lower(word) FROM stop_words WHERE word IS NOT NULL)"""

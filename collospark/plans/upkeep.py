@@ -1,23 +1,15 @@
-"""Keeping standing tables current as results are rerun and corpus values arrive.
-
-Three jobs, all built on ``DecadeTable`` (whole decades swapped per version):
-
-* ``publish_collocations``: merge a fresh collocation result into a standing
-  collocations table keyed by (decade, w1, w2). Only decades whose rows differ
-  are rewritten: new pairs are inserted, changed scores and positions updated,
-  pairs no longer kept deleted. Merging the same result again writes nothing.
-* ``PairCountUpkeep``: merge batches of raw corpus values, in arrival order,
-  into a standing decade pair-count table. Each batch is parsed (its rejects
-  quarantined), stop-word records are dropped, and its counts are added to the
-  decades it touched. The batch's arrival end point is its version id, so the
-  last merged arrival point is the newest version, and a restarted run skips
-  every batch already committed: no batch is counted twice.
-* ``IncrementalCollocations``: after each merged batch, rescore and reselect
-  only the decades the batch touched and swap their collocations whole.
-
-Batches are half-open windows of ``arrived_at``; only their bounds pass through
-the driver. Every merge reads the touched decades of the standing table and
-the batch, combines them with one aggregation, and writes the decades back.
+"""Keeping pair counts and collocations current as corpus values arrive, are withdrawn, or results are rerun.
+
+``PairCountUpkeep`` stores what each batch of raw values adds to a decade's pair
+counts; the counts are the sums over batches. A batch is known by the arrival time of its
+last value. A restarted run merges the last known batch again, which replaces it, so
+nothing is lost or counted twice wherever the earlier run stopped. Values that were
+delivered more than once are withdrawn by one more batch of negative counts.
+
+``CollocationUpkeep`` rescores the decades that a batch touched and replaces their
+collocations whole; decades never interact. It can log which pairs entered and left.
+
+Only arrival times and one number per batch pass through the driver.
 """
 
 from __future__ import annotations
@@ -26,218 +18,250 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from collospark.operators.counts import count_pairs
+from collospark.operators.joins import join_small
 from collospark.operators.stopwords import remove_stopword_pairs
 from collospark.plans.collocation import CollocationJob
 from collospark.plans.corpus import MIN_NPMI, REL_MIN_NPMI, corpus, new_job
 from collospark.session import scratch_path
-from collospark.sources.decade_table import DecadeTable
+from collospark.sources.batch_table import BatchTable
 from collospark.sources.ngram_text import accepted_records, classify_records, rejected_records, split_ngram_values
 from collospark.sources.tables import read_ngram_lines, read_stop_words
-from collospark.streaming.batch_log import BatchLog
 
 PAIR_KEY = ["decade", "w1", "w2"]
-PAIR_COUNTS_SCHEMA = T.StructType([T.StructField("decade", T.IntegerType()), T.StructField("w1", T.StringType()),
-                                   T.StructField("w2", T.StringType()), T.StructField("c12", T.LongType())])
-COLLOCATIONS_SCHEMA = T.StructType([T.StructField("decade", T.IntegerType()), T.StructField("npmi", T.DoubleType()),
-                                    T.StructField("w1", T.StringType()), T.StructField("w2", T.StringType()),
-                                    T.StructField("position", T.IntegerType())])
-QUARANTINE_SCHEMA = T.StructType([T.StructField("record_id", T.LongType()), T.StructField("line_no", T.IntegerType()),
-                                  T.StructField("shard", T.StringType()),
-                                  T.StructField("arrived_at", T.TimestampType()), T.StructField("line", T.StringType()),
-                                  T.StructField("reason", T.StringType())])
-# Default width of one arrival batch.
+PAIR_CHANGES = "decade int, w1 string, w2 string, c12 bigint, records bigint"
+COLLOCATIONS = "decade int, npmi double, w1 string, w2 string, position int"
+REJECTS = "record_id bigint, line_no int, shard string, arrived_at timestamp, line string, reason string"
+CHANGE_LOG = "arrival_date date, decade int, w1 string, w2 string, change string, npmi double"
 BATCH_INTERVAL = dt.timedelta(days=1)
+#: The batch that holds all withdrawals; arrivals have positive numbers.
+WITHDRAWALS = -1
+
+
+# Standing collocations: each decade's rows are replaced whole -----------------
 
+def collocations_table(spark: SparkSession, root: str) -> BatchTable:
+    return BatchTable(spark, root, COLLOCATIONS)
 
-def collocations_table(spark: SparkSession, root: str) -> DecadeTable:
-    return DecadeTable(spark, root, COLLOCATIONS_SCHEMA, PAIR_KEY)
 
+def replace_decades(table: BatchTable, ranked: DataFrame, decades: DataFrame, batch: int) -> None:
+    """Make ``ranked`` the whole content of ``decades``; a decade left without pairs gets one row without words."""
+    table.write(join_small(decades.select("decade").distinct(), ranked, "decade", "left"), batch)
 
-def pair_counts_table(spark: SparkSession, root: str) -> DecadeTable:
-    return DecadeTable(spark, root, PAIR_COUNTS_SCHEMA, PAIR_KEY)
 
+def current_collocations(table: BatchTable, before_batch: int | None = None) -> DataFrame:
+    """The standing rows, optionally as they were before a batch."""
+    rows = table.read() if before_batch is None else table.read().where(F.col("batch") < before_batch)
+    return table.newest("decade", rows).where(F.col("w1").isNotNull()).select(*table.schema.fieldNames())
 
-# Publishing a collocation result ------------------------------------------
 
 def changed_decades(standing: DataFrame, fresh: DataFrame) -> DataFrame:
     """Decades where the two results differ in any row: a pair added, removed, rescored or moved."""
-    old = standing.select(*PAIR_KEY, F.col("npmi").alias("old_npmi"), F.col("position").alias("old_position"),
-                          F.lit(True).alias("in_old"))
-    new = fresh.select(*PAIR_KEY, "npmi", "position", F.lit(True).alias("in_new"))
-    both = old.join(new, PAIR_KEY, "full")
-    differs = (F.col("in_old").isNull() | F.col("in_new").isNull()
-               | ~F.col("old_npmi").eqNullSafe(F.col("npmi")) | ~F.col("old_position").eqNullSafe(F.col("position")))
-    return both.where(differs).select("decade").distinct()
+    count = lambda df, n: df.select("decade", "npmi", "w1", "w2", "position", F.lit(n).alias("side"))
+    sides = count(standing, 1).unionByName(count(fresh, -1)).groupBy("decade", "npmi", "w1", "w2", "position").agg(F.sum("side").alias("side"))
+    return sides.where("side <> 0").select("decade").distinct()
 
 
-def publish_collocations(table: DecadeTable, fresh: DataFrame) -> bool:
+def publish_collocations(table: BatchTable, fresh: DataFrame) -> bool:
     """Merge ``fresh`` (decade, npmi, w1, w2, position) into ``table``; False when nothing changed."""
-    fresh = fresh.select(*COLLOCATIONS_SCHEMA.fieldNames())
-    changed = changed_decades(table.current(), fresh).persist()
+    changed = changed_decades(current_collocations(table), fresh).persist()
     try:
-        if changed.limit(1).count() == 0:
+        if changed.isEmpty():
             return False
-        last = table.last_version()
-        rows = fresh.join(F.broadcast(changed), "decade", "left_semi")
-        return table.write(rows, changed, 0 if last is None else last + 1)
+        replace_decades(table, fresh.join(F.broadcast(changed), "decade", "left_semi"), changed, 0)
+        return True
     finally:
         changed.unpersist()
 
 
 def publish_collocations_table(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
-    """Run the standard collocation job and merge it into the standing table at ``table_root``.
-
-    Without ``table_root`` a new standing table is started. Returns the table after the merge.
-    """
+    """Run the standard collocation job and merge it into the standing table at ``table_root`` (default: a new one)."""
     table = collocations_table(spark, table_root or scratch_path(spark, "collocations-table"))
-    fresh = new_job(spark, "publish").collocations(*corpus(spark, tables_dir), write_files=False)
-    publish_collocations(table, fresh)
-    return table.current()
+    publish_collocations(table, new_job(spark, "publish").collocations(*corpus(spark, tables_dir), write_files=False))
+    return current_collocations(table)
 
 
-# Merging arrival batches of raw values --------------------------------------
+# Standing pair counts ----------------------------------------------------------
 
-def arrival_batches(lines: DataFrame, interval: dt.timedelta = BATCH_INTERVAL,
-                    after: int | None = None) -> list[tuple[int, int]]:
+def arrival_batches(lines: DataFrame, interval: dt.timedelta = BATCH_INTERVAL, after: int | None = None) -> list[tuple[int | None, int]]:
     """Windows (start, end] of ``arrived_at``, in microseconds, covering every value since ``after``, oldest first.
 
     A batch ends at the last value that really arrived in its interval, not at
     the interval's end, so values that arrive later in it belong to the next run.
     """
-    width = int(interval.total_seconds() * 1_000_000)
     at = F.unix_micros("arrived_at")
-    fresh = lines.where(F.col("arrived_at").isNotNull())
-    if after is not None:
-        fresh = fresh.where(F.col("arrived_at") > F.timestamp_micros(F.lit(after)))
-    spans = fresh.groupBy(F.floor(at / width).alias("k")).agg(F.min(at).alias("lo"), F.max(at).alias("hi")).orderBy("k").collect()
-    ends = [r["hi"] for r in spans]
-    return list(zip([spans[0]["lo"] - 1 if after is None else after] + ends[:-1], ends)) if spans else []
+    fresh = in_window(lines, after, None).where(F.col("arrived_at").isNotNull())
+    width = int(interval.total_seconds() * 1_000_000)
+    ends = [r["end"] for r in fresh.groupBy(F.floor(at / width).alias("k")).agg(F.max(at).alias("end")).orderBy("k").collect()]
+    return list(zip([after, *ends], ends))
 
 
-def in_window(lines: DataFrame, start: int, end: int) -> DataFrame:
-    """Values that arrived in (start, end] (microseconds); the bounds fold to literals the scan can use."""
-    return lines.where((F.col("arrived_at") > F.timestamp_micros(F.lit(start)))
-                       & (F.col("arrived_at") <= F.timestamp_micros(F.lit(end))))
+def in_window(lines: DataFrame, start: int | None, end: int | None) -> DataFrame:
+    """Values that arrived in (start, end] (microseconds); None leaves that side open."""
+    if start is not None:
+        lines = lines.where(F.col("arrived_at") > F.timestamp_micros(F.lit(start)))
+    return lines if end is None else lines.where(F.col("arrived_at") <= F.timestamp_micros(F.lit(end)))
 
 
 class PairCountUpkeep:
-    """A standing decade pair-count table under ``root``, merged batch by batch.
-
-    ``counts`` holds (decade, w1, w2, c12); ``quarantine`` the rejected records
-    of every merged batch. Version ids are the batches' arrival end points in
-    microseconds.
-    """
+    """Decade pair counts under ``root``, kept as what each batch of raw values added."""
 
     def __init__(self, spark: SparkSession, root: str, stop_words: DataFrame):
-        self.spark = spark
-        self.root = root.rstrip("/")
         self.stop_words = stop_words
-        self.counts = pair_counts_table(spark, f"{self.root}/counts")
-        self.quarantine = BatchLog(spark, f"{self.root}/quarantine")
-
-    def last_merged(self) -> dt.datetime | None:
-        """The arrival point (UTC) up to which every value has been merged."""
-        last = self.counts.last_version()
-        return None if last is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(
-            microseconds=last)
-
-    def merge(self, batch: DataFrame, end: int) -> bool:
-        """Merge one batch of raw values, the last of which arrived at ``end`` (microseconds); False if merged before."""
-        version = end
-        if self.counts.is_committed(version):
-            return False
-        keep = ["shard", "arrived_at"]
-        classified = classify_records(split_ngram_values(batch, keep=keep)).persist()
+        self.changes = BatchTable(spark, f"{root}/changes", PAIR_CHANGES)
+        self.quarantine = BatchTable(spark, f"{root}/quarantine", REJECTS)
+        self.withdrawn = BatchTable(spark, f"{root}/withdrawn", "record_id bigint, stays bigint")
+
+    def last_batches(self) -> list[int]:
+        """The two newest arrival batches, newest first."""
+        known = self.changes.read().where("batch >= 0").select("batch").distinct().orderBy(F.desc("batch")).limit(2)
+        return [r["batch"] for r in known.collect()]
+
+    def _counts(self, classified: DataFrame, sign: int = 1) -> DataFrame:
+        kept = remove_stopword_pairs(accepted_records(classified), self.stop_words)
+        return kept.groupBy(*PAIR_KEY).agg((sign * F.sum("match_count")).cast("bigint").alias("c12"), (sign * F.count(F.lit(1))).alias("records"))
+
+    def merge(self, values: DataFrame, batch: int) -> None:
+        """Count raw values as ``batch``; its rejected records go to the quarantine. Merging a batch again replaces it."""
+        classified = classify_records(split_ngram_values(values, keep=["shard", "arrived_at"])).persist()
         try:
-            self.quarantine.write(rejected_records(classified, keep=keep).select(*QUARANTINE_SCHEMA.fieldNames()),
-                                  version)
-            added = count_pairs(remove_stopword_pairs(accepted_records(classified), self.stop_words))
-            added = added.persist()
-            touched = added.select("decade").distinct()
-            standing = self.counts.current(touched)
-            merged = (standing.unionByName(added.select(*PAIR_COUNTS_SCHEMA.fieldNames()))
-                      .groupBy(*PAIR_KEY).agg(F.sum("c12").cast("bigint").alias("c12")))
-            written = self.counts.write(merged, touched, version)
-            added.unpersist()
-            return written
+            self.quarantine.write(rejected_records(classified, keep=["shard", "arrived_at"]), batch)
+            self.changes.write(self._counts(classified), batch)
         finally:
             classified.unpersist()
 
-    def merge_all(self, lines: DataFrame, interval: dt.timedelta = BATCH_INTERVAL,
-                  after_each=None) -> None:
-        """Merge every arrival batch of ``lines`` not merged yet, oldest first.
+    def merge_all(self, lines: DataFrame, interval: dt.timedelta = BATCH_INTERVAL, after_each=None) -> None:
+        """Merge every value that arrived since the last run, oldest first, and the last run's last batch again.
 
-        ``after_each(version)`` runs after each batch's merge is committed, and
-        also for a batch merged earlier whose follow-up did not finish.
+        ``after_each(batch)`` runs after each merge.
         """
-        last = self.counts.last_version()
-        if last is not None and after_each is not None:
-            after_each(last)
-        for start, end in arrival_batches(lines, interval, last):
+        last, *earlier = self.last_batches() or [None]
+        again = [(earlier[0] if earlier else None, last)] if last is not None else []
+        for start, end in again + arrival_batches(lines, interval, last):
             self.merge(in_window(lines, start, end), end)
             if after_each is not None:
                 after_each(end)
 
-    def current(self) -> DataFrame:
-        return self.counts.current()
+    def withdraw_copies(self, lines: DataFrame) -> None:
+        """Take back all merged values that equal an earlier one exactly; of equal times the smallest record id stays.
+
+        All withdrawals form one batch, so a repeated or resumed call changes nothing.
+        """
+        last = self.last_batches()
+        merged = in_window(lines, None, last[0]) if last else lines.limit(0)
+        kept = merged.groupBy("value").agg(F.min(F.struct("arrived_at", "record_id")).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+        copies = join_small(merged, kept.select("value", F.col("first.record_id").alias("stays")), "value").where(F.col("record_id") != F.col("stays"))
+        self.withdrawn.write(copies, WITHDRAWALS)
+        self.changes.write(self._counts(classify_records(split_ngram_values(copies)), -1), WITHDRAWALS)
+
+    def current(self, decades: DataFrame | None = None) -> DataFrame:
+        """decade, w1, w2, c12 of every pair with a record left, optionally only of ``decades``."""
+        changes = self.changes.newest("batch")
+        if decades is not None:
+            changes = changes.join(F.broadcast(decades), "decade", "left_semi")
+        sums = changes.groupBy(*PAIR_KEY).agg(F.sum("c12").alias("c12"), F.sum("records").alias("records"))
+        return sums.where("records > 0").drop("records")
+
+    def touched_decades(self) -> DataFrame:
+        """batch, decade: the decades that each batch changed."""
+        return self.changes.newest("batch").select("batch", "decade").distinct()
 
     def rejected(self) -> DataFrame:
-        return self.quarantine.read(QUARANTINE_SCHEMA).drop("batch_id")
+        return self.quarantine.newest("batch").drop("batch", "attempt")
 
 
 def upsert_decade_pair_counts(spark: SparkSession, tables_dir: str, root: str | None = None,
                               interval: dt.timedelta = BATCH_INTERVAL) -> DataFrame:
-    """Merge every arrival batch of the raw values into the standing pair-count table; returns the table."""
-    upkeep = PairCountUpkeep(spark, root or scratch_path(spark, "pair-count-table"),
-                             read_stop_words(spark, tables_dir))
-    upkeep.merge_all(read_ngram_lines(spark, tables_dir, ["record_id", "shard", "arrived_at", "value"]), interval)
+    """Merge every arrival batch of the raw values into the standing pair counts at ``root``; returns the counts."""
+    upkeep = PairCountUpkeep(spark, root or scratch_path(spark, "pair-counts"), read_stop_words(spark, tables_dir))
+    upkeep.merge_all(read_ngram_lines(spark, tables_dir), interval)
     return upkeep.current()
 
 
-# Rescoring only the touched decades -------------------------------------------
+# Collocations that follow the pair counts ----------------------------------------
 
-class IncrementalCollocations:
-    """Collocations kept current by rescoring only the decades each merged batch touched."""
+class CollocationUpkeep:
+    """Collocations under ``root`` that follow its pair counts; ``log_changes`` records what each batch changed."""
 
-    def __init__(self, spark: SparkSession, root: str, stop_words: DataFrame,
-                 min_npmi=MIN_NPMI, rel_min_npmi=REL_MIN_NPMI):
+    def __init__(self, spark: SparkSession, root: str, stop_words: DataFrame, min_npmi=MIN_NPMI, rel_min_npmi=REL_MIN_NPMI,
+                 log_changes: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.min_npmi, self.rel_min_npmi = min_npmi, rel_min_npmi
-        self.upkeep = PairCountUpkeep(spark, f"{self.root}/pairs", stop_words)
+        self.thresholds = min_npmi, rel_min_npmi
+        self.log_changes = log_changes
+        self.pairs = PairCountUpkeep(spark, f"{self.root}/pairs", stop_words)
         self.collocations = collocations_table(spark, f"{self.root}/collocations")
+        self.log = BatchTable(spark, f"{self.root}/log", CHANGE_LOG)
 
-    def refresh(self, version: int) -> bool:
-        """Rescore the decades that pair-count version ``version`` rewrote; False if done before."""
-        if self.collocations.is_committed(version):
-            return False
-        touched = self.upkeep.counts.decades_of(version).persist()
-        job = CollocationJob(self.spark, f"{self.root}/runs/version-{version}", self.min_npmi, self.rel_min_npmi)
-        if not job.store.is_complete("pairs"):
-            job.store.write("pairs", self.upkeep.counts.current(touched))
-        ranked = job.collocations(write_files=False)
-        written = self.collocations.write(ranked, touched, version)
-        touched.unpersist()
-        return written
+    def refresh(self, batch: int) -> None:
+        """Rescore the decades that ``batch`` touched and replace their collocations."""
+        decades = self.pairs.touched_decades().where(F.col("batch") == batch).select("decade").persist()
+        try:
+            job = CollocationJob(self.spark, scratch_path(self.spark, "rescored-decades"), *self.thresholds)
+            job.store.write("pairs", self.pairs.current(decades))
+            ranked = job.collocations(write_files=False)
+            if self.log_changes:
+                self.log.write(self._changes(ranked, job.scores(), decades, batch), batch)
+            replace_decades(self.collocations, ranked, decades, batch)
+        finally:
+            decades.unpersist()
+
+    def _changes(self, ranked: DataFrame, scores: DataFrame, decades: DataFrame, batch: int) -> DataFrame:
+        """Pairs kept either before or after ``batch``, with their score after it."""
+        before = current_collocations(self.collocations, batch).join(F.broadcast(decades), "decade", "left_semi")
+        side = lambda df, n: df.select(*PAIR_KEY, F.lit(n).alias("side"))
+        moved = side(before, -1).unionByName(side(ranked, 1)).groupBy(*PAIR_KEY).agg(F.sum("side").alias("side")).where("side <> 0")
+        return moved.join(scores.select(*PAIR_KEY, "npmi"), PAIR_KEY, "left").select(
+            F.to_date(F.timestamp_micros(F.lit(batch))).alias("arrival_date"), *PAIR_KEY, F.when(F.col("side") > 0, "entered").otherwise("left").alias("change"), "npmi")
 
     def run(self, lines: DataFrame, interval: dt.timedelta = BATCH_INTERVAL) -> DataFrame:
-        self.upkeep.merge_all(lines, interval, after_each=self.refresh)
+        """Merge what arrived since the last run and return the collocations."""
+        self.pairs.merge_all(lines, interval, after_each=self.refresh)
         return self.current()
 
-    def touched_decades(self) -> DataFrame:
-        """Per merged batch (its version id) the decades it touched."""
-        return self.upkeep.counts.touched_decades()
+    def withdraw_copies(self, lines: DataFrame) -> DataFrame:
+        """Take back values delivered more than once and return the corrected collocations."""
+        self.pairs.withdraw_copies(lines)
+        self.refresh(WITHDRAWALS)
+        return self.current()
+
+    def changes(self) -> DataFrame:
+        """arrival_date, decade, w1, w2, change (entered or left) and npmi of every logged change."""
+        return self.log.newest("batch").drop("batch", "attempt")
 
     def current(self) -> DataFrame:
-        return self.collocations.current()
+        return current_collocations(self.collocations)
 
 
 def incremental_collocations(spark: SparkSession, tables_dir: str, root: str | None = None,
                              interval: dt.timedelta = BATCH_INTERVAL) -> DataFrame:
     """Collocations after merging every arrival batch, each batch rescoring only its decades."""
-    inc = IncrementalCollocations(spark, root or scratch_path(spark, "incremental"),
-                                  read_stop_words(spark, tables_dir))
-    return inc.run(read_ngram_lines(spark, tables_dir, ["record_id", "shard", "arrived_at", "value"]), interval)
+    upkeep = CollocationUpkeep(spark, root or scratch_path(spark, "incremental"), read_stop_words(spark, tables_dir))
+    return upkeep.run(read_ngram_lines(spark, tables_dir), interval)
+
+
+def daily_collocation_changes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """For each day (UTC) of arrivals, the pairs that became collocations and those that ceased to be."""
+    upkeep = CollocationUpkeep(spark, root or scratch_path(spark, "daily-changes"), read_stop_words(spark, tables_dir), log_changes=True)
+    upkeep.run(read_ngram_lines(spark, tables_dir), dt.timedelta(days=1))
+    return upkeep.changes()
+
+
+def withdraw_resent_values(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Collocations of all raw values, corrected by withdrawing those that were delivered more than once."""
+    upkeep = CollocationUpkeep(spark, root or scratch_path(spark, "withdrawals"), read_stop_words(spark, tables_dir))
+    lines = read_ngram_lines(spark, tables_dir)
+    upkeep.run(lines, dt.timedelta(days=3650))
+    return upkeep.withdraw_copies(lines)
+
+
+# Reference SQL (DuckDB). ------------------------------------------------------------
+
+def _without_copies_sql() -> str:
+    from collospark.plans.ingest import EXTRACT_COLLOCATIONS_FROM_LINES_SQL
+    once = """WITH arrivals AS (SELECT * FROM ngram_lines
+  QUALIFY row_number() OVER (PARTITION BY value ORDER BY arrived_at, record_id) = 1),"""
+    return once + EXTRACT_COLLOCATIONS_FROM_LINES_SQL.strip().removeprefix("WITH").replace("FROM ngram_lines", "FROM arrivals")
+
+
+WITHDRAW_RESENT_VALUES_SQL = _without_copies_sql()

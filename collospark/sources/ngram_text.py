@@ -107,4 +107,4 @@ def read_ngram_sequencefile(spark, path: str, min_partitions: int | None = None)
 
     schema = T.StructType([T.StructField("record_id", T.LongType()), T.StructField("value", T.StringType())])
     rdd = spark.sparkContext.sequenceFile(path, minSplits=min_partitions)
-    return spark.createDataFrame(rdd.map(lambda kv: (int(kv[0]), str(kv[1]))), schema)
+    return spark.createDataFrame(rdd.map(lambda kv: (int(kv[0]), str(kv[1]))), schema, verifySchema=False)

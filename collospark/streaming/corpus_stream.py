@@ -1,41 +1,27 @@
 """Structured Streaming jobs over raw corpus values as they arrive.
 
 Values may come in any order and in batches of any size, late and re-sent ones
-included; nothing is dropped for lateness, so the aggregations run without a
-watermark and keep their state (one row per pair, or per hour) in the state
-store, checkpointed under the session's checkpoint folder. A restarted query
-resumes from its checkpoint and neither loses nor repeats input.
-
-Outputs are written exactly once: rejects through the file sink (whose commit
-log makes appends exactly-once), and update-mode aggregates through
-``foreachBatch`` into a ``BatchLog``, whose newest row per key is the current
-state.
+included; nothing is dropped for lateness. Each micro-batch is counted on its own and
+stored as what it adds, so a stream needs no state of its own and a replayed batch
+replaces itself. Progress is kept under the run folder: a stream restarted with the same
+folder goes on where it stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from collospark.operators.counts import count_pairs
-from collospark.operators.stopwords import remove_stopword_pairs
-from collospark.plans.collocation import CollocationJob
 from collospark.plans.corpus import MIN_NPMI, REL_MIN_NPMI
+from collospark.plans.upkeep import CollocationUpkeep, PairCountUpkeep
 from collospark.session import scratch_path
-from collospark.sources.ngram_text import (accepted_records, classify_records, rejected_records,
-                                           split_ngram_values, value_outcomes)
+from collospark.sources.batch_table import BatchTable
+from collospark.sources.ngram_text import classify_records, rejected_records, split_ngram_values, value_outcomes
 from collospark.sources.tables import NGRAM_LINES_SCHEMA, read_stop_words
-from collospark.streaming.batch_log import BatchLog
 
-PAIR_COUNT_SCHEMA = T.StructType([T.StructField("decade", T.IntegerType()), T.StructField("w1", T.StringType()),
-                                  T.StructField("w2", T.StringType()), T.StructField("c12", T.LongType())])
-MONITOR_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
-                               T.StructField("value_count", T.LongType()), T.StructField("records", T.LongType()),
-                               T.StructField("accepted", T.LongType()), T.StructField("rejected", T.LongType())])
-COLLOCATION_SCHEMA = T.StructType([T.StructField("decade", T.IntegerType()), T.StructField("npmi", T.DoubleType()),
-                                   T.StructField("w1", T.StringType()), T.StructField("w2", T.StringType()),
-                                   T.StructField("position", T.IntegerType())])
+HOURLY = "window_start timestamp, value_count bigint, records bigint, rejected bigint"
 
 
 def table_stream_path(tables_dir: str, name: str) -> str:
@@ -55,104 +41,60 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def quarantine_rejects(stream: DataFrame, sink: str, checkpoint: str) -> None:
-    """Append every malformed record, once, to the Parquet table at ``sink``."""
-    classified = classify_records(split_ngram_values(stream, keep=["shard", "arrived_at"]))
-    rejects = rejected_records(classified, keep=["shard", "arrived_at"]).select(
-        "record_id", "line_no", "shard", "arrived_at", "line", "reason")
-    _run(rejects.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-         .option("path", sink).outputMode("append").trigger(availableNow=True).start())
+def follow(stream: DataFrame, run_folder: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Hand everything that has arrived since the folder's last run to ``handle(values, batch)``."""
+    _run(stream.writeStream.option("checkpointLocation", f"{run_folder}/checkpoint").foreachBatch(handle).trigger(availableNow=True).start())
 
 
-def running_pair_counts(stream: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Streaming decade pair counts: parse, drop rejects and stop words, sum per (decade, w1, w2)."""
-    accepted = accepted_records(classify_records(split_ngram_values(stream)))
-    return count_pairs(remove_stopword_pairs(accepted, stop_words))
+def quarantine_rejects(stream: DataFrame, run_folder: str) -> DataFrame:
+    """Append every malformed record, once, to the table that is returned."""
+    keep = ["shard", "arrived_at"]
+    rejects = rejected_records(classify_records(split_ngram_values(stream, keep=keep)), keep=keep)
+    _run(rejects.writeStream.format("parquet").option("checkpointLocation", f"{run_folder}/checkpoint")
+         .option("path", f"{run_folder}/quarantine").outputMode("append").trigger(availableNow=True).start())
+    return stream.sparkSession.read.parquet(f"{run_folder}/quarantine")
 
 
-def stream_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_reject_quarantine(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
     """Every malformed record of the corpus stream, appended once to a quarantine table."""
-    work = scratch_path(spark, "stream-quarantine")
-    quarantine_rejects(corpus_stream(spark, table_stream_path(tables_dir, "ngram_lines")),
-                       f"{work}/quarantine", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/quarantine")
+    return quarantine_rejects(corpus_stream(spark, table_stream_path(tables_dir, "ngram_lines")), run_folder or scratch_path(spark, "stream-quarantine"))
 
 
-def stream_decade_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decade pair counts maintained from the corpus stream; the final state after all values arrived."""
-    work = scratch_path(spark, "stream-pairs")
-    source = table_stream_path(tables_dir, "ngram_lines")
-    quarantine_rejects(corpus_stream(spark, source), f"{work}/quarantine", f"{work}/checkpoint-quarantine")
-    log = BatchLog(spark, f"{work}/pair-counts")
-    counts = running_pair_counts(corpus_stream(spark, source), read_stop_words(spark, tables_dir))
-    _run(counts.writeStream.outputMode("update").option("checkpointLocation", f"{work}/checkpoint-pairs")
-         .foreachBatch(lambda df, batch_id: log.write(df, batch_id)).trigger(availableNow=True).start())
-    return log.latest(PAIR_COUNT_SCHEMA, ["decade", "w1", "w2"])
+def stream_decade_pair_counts(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Decade pair counts maintained from the corpus stream; rejects go to the folder's quarantine."""
+    run_folder = run_folder or scratch_path(spark, "stream-pairs")
+    counts = PairCountUpkeep(spark, run_folder, read_stop_words(spark, tables_dir))
+    follow(corpus_stream(spark, table_stream_path(tables_dir, "ngram_lines")), run_folder, counts.merge)
+    return counts.current()
 
 
-def stream_ingest_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_monitor(spark: SparkSession, tables_dir: str, run_folder: str | None = None) -> DataFrame:
     """Per hour of arrival: values, record lines, accepted and rejected records; late values update their hour."""
-    work = scratch_path(spark, "stream-monitor")
-    stream = corpus_stream(spark, table_stream_path(tables_dir, "ngram_lines"))
-    outcomes = value_outcomes(stream, ["arrived_at"])
-    hourly = outcomes.groupBy(F.window("arrived_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("value_count"), F.sum("records").cast("bigint").alias("records"),
-        F.sum("rejected").cast("bigint").alias("rejected"))
-    hourly = hourly.select(F.col("w.start").alias("window_start"), "value_count", "records",
-                           (F.col("records") - F.col("rejected")).alias("accepted"), "rejected")
-    log = BatchLog(spark, f"{work}/hourly")
-    _run(hourly.writeStream.outputMode("update").option("checkpointLocation", f"{work}/checkpoint")
-         .foreachBatch(lambda df, batch_id: log.write(df, batch_id)).trigger(availableNow=True).start())
-    return log.latest(MONITOR_SCHEMA, ["window_start"])
-
-
-class CollocationPublisher:
-    """Rescore the decades a micro-batch touched and publish their collocations as a new version.
-
-    Decades never interact (n, c1, c2 and the totals are all per decade), so a
-    decade's collocations depend only on its own pairs: each batch recomputes
-    just the decades whose pair counts changed.
-    """
-
-    def __init__(self, spark: SparkSession, work: str, min_npmi: float, rel_min_npmi: float):
-        self.spark, self.work = spark, work
-        self.min_npmi, self.rel_min_npmi = min_npmi, rel_min_npmi
-        self.counts = BatchLog(spark, f"{work}/pair-counts")
-        self.published = BatchLog(spark, f"{work}/published")
-
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        self.counts.write(updates, batch_id)
-        if self.published.is_committed(batch_id):
-            return
-        touched = updates.select("decade").distinct()
-        current = self.counts.latest(PAIR_COUNT_SCHEMA, ["decade", "w1", "w2"]).join(
-            touched, "decade", "left_semi")
-        job = CollocationJob(self.spark, f"{self.work}/runs/batch-{batch_id}", self.min_npmi, self.rel_min_npmi)
-        if not job.store.is_complete("pairs"):
-            job.store.write("pairs", current)
-        ranked = job.collocations(write_files=False)
-        self.published.write(ranked.join(touched, "decade", "right").select(
-            "decade", "npmi", "w1", "w2", "position"), batch_id)
-
-    def current(self) -> DataFrame:
-        """For every decade, the rows of the newest version that rescored it."""
-        versions = self.published.read(COLLOCATION_SCHEMA)
-        newest = versions.groupBy("decade").agg(F.max("batch_id").alias("batch_id"))
-        return (versions.join(newest, ["decade", "batch_id"], "left_semi")
-                .where(F.col("w1").isNotNull()).select("decade", "npmi", "w1", "w2", "position"))
-
-
-def stream_collocations(spark: SparkSession, tables_dir: str, min_npmi=MIN_NPMI,
+    run_folder = run_folder or scratch_path(spark, "stream-monitor")
+    hours = BatchTable(spark, f"{run_folder}/hours", HOURLY)
+
+    def count(values: DataFrame, batch: int) -> None:
+        hour = F.date_trunc("hour", "arrived_at").alias("window_start")
+        hours.write(value_outcomes(values, ["arrived_at"]).groupBy(hour).agg(
+            F.count(F.lit(1)).alias("value_count"), F.sum("records").alias("records"), F.sum("rejected").alias("rejected")), batch)
+
+    follow(corpus_stream(spark, table_stream_path(tables_dir, "ngram_lines")), run_folder, count)
+    sums = hours.newest("batch").groupBy("window_start").agg(*[F.sum(c).alias(c) for c in ("value_count", "records", "rejected")])
+    return sums.select("window_start", "value_count", "records", (F.col("records") - F.col("rejected")).alias("accepted"), "rejected")
+
+
+def stream_collocations(spark: SparkSession, tables_dir: str, run_folder: str | None = None, min_npmi=MIN_NPMI,
                         rel_min_npmi=REL_MIN_NPMI) -> DataFrame:
-    """Collocations kept current while the corpus streams in; the state after all values arrived."""
-    work = scratch_path(spark, "stream-collocations")
-    source = table_stream_path(tables_dir, "ngram_lines")
-    quarantine_rejects(corpus_stream(spark, source), f"{work}/quarantine", f"{work}/checkpoint-quarantine")
-    publisher = CollocationPublisher(spark, work, min_npmi, rel_min_npmi)
-    counts = running_pair_counts(corpus_stream(spark, source), read_stop_words(spark, tables_dir))
-    _run(counts.writeStream.outputMode("update").option("checkpointLocation", f"{work}/checkpoint-pairs")
-         .foreachBatch(publisher).trigger(availableNow=True).start())
-    return publisher.current()
+    """Collocations kept current while the corpus streams in: each batch publishes the decades it touched."""
+    run_folder = run_folder or scratch_path(spark, "stream-collocations")
+    upkeep = CollocationUpkeep(spark, run_folder, read_stop_words(spark, tables_dir), min_npmi, rel_min_npmi)
+
+    def publish(values: DataFrame, batch: int) -> None:
+        upkeep.pairs.merge(values, batch)
+        upkeep.refresh(batch)
+
+    follow(corpus_stream(spark, table_stream_path(tables_dir, "ngram_lines")), run_folder, publish)
+    return upkeep.current()
 
 
 # Reference SQL (DuckDB) for the final states above; the streams end where the batch outputs do.

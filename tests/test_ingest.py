@@ -97,3 +97,40 @@ def test_sequencefile_values_parse_like_table_values(spark, tmp_path):
                    for r in parse_ngram_values(read).collect())
     assert typed == [(0, 1, "dog", "barks", 1975, 3, None), (0, 2, "cat", "purrs", 1983, 7, None),
                      (61, 1, "lonely", None, 1990, 1, "short")]
+
+
+def test_strict_run_blockers_match_sql(spark, tables_root):
+    for folder in ("sf0.001", "odd"):
+        tables = os.path.join(tables_root, folder)
+        want = duck_frame(tables, ingest.STRICT_RUN_BLOCKERS_SQL)
+        assert len(want) > 0
+        assert_same_rows(ingest.strict_run_blockers(spark, tables).toPandas(), want)
+
+
+# Made-up raw values; the unreadable count stands beside a stop word, so it stops no run.
+SOUND = ["red fox\t1990\t4\ngrey owl\t1990\t2", "the car\t1990\tx", "lonely\t1990\t1"]
+
+
+def test_a_strict_run_stops_before_it_writes(spark, tmp_path):
+    stop = spark.createDataFrame([("The",)], "word string")
+    bad = spark.createDataFrame(list(enumerate(SOUND + ["blue jay\t199O\t3", "blue jay\t1990\t3.5"])), LINES_SCHEMA)
+    folder = tmp_path / "run"
+    with pytest.raises(ValueError, match="record 3, line 1: bad_year: 'blue jay"):
+        ingest.extract_from_values(spark, bad, stop, str(folder), on_error="fail")
+    with pytest.raises(ValueError, match="min_npmi"):
+        ingest.extract_from_values(spark, bad, stop, str(folder), min_npmi="high")
+    assert not folder.exists()
+    sound = spark.createDataFrame(list(enumerate(SOUND)), LINES_SCHEMA)
+    strict = ingest.extract_from_values(spark, sound, stop, str(folder), on_error="fail")
+    assert sorted(strict.collect()) == sorted(ingest.extract_from_values(spark, bad.where("record_id < 3"), stop).collect()) != []
+
+
+def test_a_stopped_run_goes_on_without_its_input(spark, tmp_path, small_tables):
+    whole = ingest.extract_collocations_from_lines(spark, small_tables, work_dir=str(tmp_path / "run"))
+    again = ingest.extract_from_values(spark, spark.createDataFrame([], LINES_SCHEMA), None, str(tmp_path / "run"))
+    assert again.count() == whole.count() > 0
+
+
+def test_without_a_list_common_english_words_are_dropped(spark):
+    lines = spark.createDataFrame([(1, "The fox\t1990\t4\nred fox\t1990\t5\ngrey owl\t1990\t7")], LINES_SCHEMA)
+    assert {(r.w1, r.w2) for r in ingest.extract_from_values(spark, lines, min_npmi=-1).collect()} == {("red", "fox"), ("grey", "owl")}

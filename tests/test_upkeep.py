@@ -1,4 +1,4 @@
-"""Standing tables: publishing results, merging arrival batches, rescoring touched decades."""
+"""Standing tables: publishing results, merging and withdrawing batches, rescoring touched decades."""
 
 import os
 
@@ -20,7 +20,7 @@ def rows(df):
 
 
 def frame(spark, data):
-    return spark.createDataFrame(data, upkeep.COLLOCATIONS_SCHEMA)
+    return spark.createDataFrame(data, upkeep.COLLOCATIONS)
 
 
 def test_publish_inserts_updates_deletes_and_is_idempotent(spark, tmp_path):
@@ -28,18 +28,16 @@ def test_publish_inserts_updates_deletes_and_is_idempotent(spark, tmp_path):
     first = [(1970, 0.9, "a", "b", 1), (1970, 0.6, "c", "d", 2), (1980, 0.7, "e", "f", 1),
              (1990, 0.8, "g", "h", 1)]
     assert upkeep.publish_collocations(table, frame(spark, first))
-    assert rows(table.current()) == sorted(first)
+    assert rows(upkeep.current_collocations(table)) == sorted(first)
     # 1970: one pair rescored, one dropped, one added; 1980 unchanged; 1990 loses every pair; 2000 is new.
     second = [(1970, 0.95, "a", "b", 1), (1970, 0.55, "x", "y", 2), (1980, 0.7, "e", "f", 1),
               (2000, 0.5, "p", "q", 1)]
     assert upkeep.publish_collocations(table, frame(spark, second))
-    assert rows(table.current()) == sorted(second)
-    rewritten = {r.decade for r in table.decades_of(table.last_version()).collect()}
-    assert rewritten == {1970, 1990, 2000}
-    versions = table.versions()
+    assert rows(upkeep.current_collocations(table)) == sorted(second)
+    last = table.read().agg(F.max("attempt")).first()[0]
+    assert {r.decade for r in table.read().where(F.col("attempt") == last).collect()} == {1970, 1990, 2000}
     assert not upkeep.publish_collocations(table, frame(spark, second))
-    assert table.versions() == versions
-    assert rows(table.current()) == sorted(second)
+    assert table.read().agg(F.max("attempt")).first()[0] == last
 
 
 def test_publish_moves_positions(spark, tmp_path):
@@ -47,7 +45,7 @@ def test_publish_moves_positions(spark, tmp_path):
     upkeep.publish_collocations(table, frame(spark, [(1970, 0.9, "a", "b", 1), (1970, 0.8, "c", "d", 2)]))
     swapped = [(1970, 0.9, "a", "b", 2), (1970, 0.8, "c", "d", 1)]
     assert upkeep.publish_collocations(table, frame(spark, swapped))
-    assert rows(table.current()) == sorted(swapped)
+    assert rows(upkeep.current_collocations(table)) == sorted(swapped)
 
 
 def test_publish_query_equals_a_fresh_run(spark, small_tables):
@@ -64,7 +62,7 @@ def lines_and_stop(spark, tables):
 def test_arrival_batches_cover_every_value(spark, small_tables):
     lines, _ = lines_and_stop(spark, small_tables)
     batches = upkeep.arrival_batches(lines, upkeep.dt.timedelta(days=1))
-    assert all(a < b for a, b in batches)
+    assert batches[0][0] is None and all(a < b for a, b in batches[1:])
     assert all(b1 == a2 for (_, b1), (a2, _) in zip(batches, batches[1:]))
     total = sum(upkeep.in_window(lines, a, b).count() for a, b in batches)
     assert total == lines.count()
@@ -86,15 +84,13 @@ def test_upsert_resumes_without_counting_a_batch_twice(spark, small_tables, tmp_
     root = str(tmp_path / "pairs")
     stopped = upkeep.PairCountUpkeep(spark, root, stop)
     for start, end in batches[:2]:
-        assert stopped.merge(upkeep.in_window(lines, start, end), end)
-    # A half-written attempt of the third batch, never committed, must not be read.
-    third = batches[2]
-    spark.createDataFrame([(1970, "zz", "zz", 10 ** 9)], upkeep.PAIR_COUNTS_SCHEMA).write.parquet(
-        f"{root}/counts/data/batch_id={third[1]}/attempt=stopped")
-    assert stopped.last_merged().timestamp() * 1_000_000 == batches[1][1]
+        stopped.merge(upkeep.in_window(lines, start, end), end)
+    # The run stopped while it wrote the third batch: only a few of its values are there.
+    start, end = batches[2]
+    stopped.merge(upkeep.in_window(lines, start, end).limit(5), end)
     restarted = upkeep.PairCountUpkeep(spark, root, stop)
     restarted.merge_all(lines, upkeep.dt.timedelta(hours=12))
-    assert not restarted.merge(upkeep.in_window(lines, *batches[0]), batches[0][1])
+    restarted.merge_all(lines, upkeep.dt.timedelta(hours=12))
     got = restarted.current().toPandas()
     want = duck_frame(small_tables, ingest.BUILD_DECADE_PAIRS_SQL)
     assert_same_rows(got, want)
@@ -116,29 +112,30 @@ def test_incremental_tracks_touched_decades_and_resumes(spark, small_tables, tmp
     lines, stop = lines_and_stop(spark, small_tables)
     root = str(tmp_path / "inc")
     interval = upkeep.dt.timedelta(days=1)
-    stopped = upkeep.IncrementalCollocations(spark, root, stop)
+    stopped = upkeep.CollocationUpkeep(spark, root, stop)
     first = upkeep.arrival_batches(lines, interval)[0]
     # Stopped after merging the first batch's counts, before rescoring its decades.
-    stopped.upkeep.merge(upkeep.in_window(lines, *first), first[1])
-    restarted = upkeep.IncrementalCollocations(spark, root, stop)
+    stopped.pairs.merge(upkeep.in_window(lines, *first), first[1])
+    restarted = upkeep.CollocationUpkeep(spark, root, stop)
     got = restarted.run(lines, interval).toPandas()
     want = duck_frame(small_tables, ingest.EXTRACT_COLLOCATIONS_FROM_LINES_SQL)
     assert_same_rows(rerank_without_ties(got[COLS]), rerank_without_ties(want[COLS]))
-    touched = restarted.touched_decades().toPandas()
+    touched = restarted.pairs.touched_decades().toPandas()
     batches = upkeep.arrival_batches(lines, interval)
-    assert set(touched.batch_id) <= {end for _, end in batches}
+    assert set(touched.batch) <= {end for _, end in batches}
     con = duck(small_tables)
     path = os.path.join(small_tables, "ngram_lines.parquet")
     for start, end in batches:
         con.execute(f"CREATE OR REPLACE VIEW ngram_lines AS SELECT * FROM read_parquet('{path}') "
-                    f"WHERE epoch_us(arrived_at) >= {start} AND epoch_us(arrived_at) < {end}")
+                    f"WHERE epoch_us(arrived_at) > {start or 0} AND epoch_us(arrived_at) <= {end}")
         want_decades = set(con.execute(ingest.BUILD_DECADE_PAIRS_SQL).df().decade)
-        assert set(touched[touched.batch_id == end].decade) == want_decades
+        assert set(touched[touched.batch == end].decade) == want_decades
 
 
 def test_values_that_arrive_later_in_a_merged_interval_are_merged(spark, tmp_path):
     at = upkeep.dt.datetime(2026, 3, 2, 8)
-    values = [(i, "s", at + upkeep.dt.timedelta(hours=i), f"red fox\t1990\t{i + 1}") for i in range(3)]
+    # The last value arrives at the same time as the one before it, but only after the first run.
+    values = [(i, "s", at + upkeep.dt.timedelta(hours=min(i, 1)), f"red fox\t1990\t{i + 1}") for i in range(3)]
     lines = spark.createDataFrame(values, "record_id bigint, shard string, arrived_at timestamp, value string").coalesce(1)
     stop = spark.createDataFrame([("the",)], "word string")
     table = upkeep.PairCountUpkeep(spark, str(tmp_path / "table"), stop)
@@ -147,6 +144,49 @@ def test_values_that_arrive_later_in_a_merged_interval_are_merged(spark, tmp_pat
     assert [tuple(r) for r in table.current().collect()] == [(1990, "red", "fox", 6)]
 
 
+def kept_pairs(frame):
+    return {(int(r.decade), r.w1, r.w2): r.npmi for r in frame.itertuples()}
+
+
+def test_withdrawn_copies_leave_no_trace(spark, tables_root, tmp_path):
+    for folder in ("sf0.001", "odd"):
+        tables = os.path.join(tables_root, folder)
+        got = upkeep.withdraw_resent_values(spark, tables, str(tmp_path / folder)).toPandas()
+        want = duck_frame(tables, upkeep.WITHDRAW_RESENT_VALUES_SQL)
+        assert_same_rows(rerank_without_ties(got[COLS]), rerank_without_ties(want[COLS]))
+
+
+def test_withdrawing_again_and_pairs_with_a_record_left(spark, tmp_path):
+    at = upkeep.dt.datetime(2026, 3, 2, 8)
+    texts = ["red fox\t1990\t4\ngrey owl\t1990\t0", "red fox\t1990\t4\ngrey owl\t1990\t0", "red fox\t1990\t4", "red fox\t1990\t4"]
+    lines = spark.createDataFrame([(i, "s", at + upkeep.dt.timedelta(hours=3 - i), t) for i, t in enumerate(texts)],
+                                  "record_id bigint, shard string, arrived_at timestamp, value string")
+    table = upkeep.PairCountUpkeep(spark, str(tmp_path / "table"), spark.createDataFrame([("the",)], "word string"))
+    table.merge_all(lines)
+    for _ in range(2):
+        table.withdraw_copies(lines)
+        assert sorted(tuple(r) for r in table.current().collect()) == [(1990, "grey", "owl", 0), (1990, "red", "fox", 8)]
+        assert sorted((r.record_id, r.stays) for r in table.withdrawn.newest("batch").collect()) == [(0, 1), (2, 3)]
+
+
+def test_daily_changes_replay_to_each_days_collocations(spark, small_tables):
+    log = upkeep.daily_collocation_changes(spark, small_tables).toPandas()
+    con = duck(small_tables)
+    path = os.path.join(small_tables, "ngram_lines.parquet")
+    days = [d for d, in con.execute("SELECT DISTINCT CAST(arrived_at AS DATE) AS d FROM ngram_lines ORDER BY d").fetchall()]
+    state = set()
+    assert set(log.arrival_date) <= set(days) and len(days) > 1
+    for day in days:
+        con.execute(f"CREATE OR REPLACE VIEW ngram_lines AS SELECT * FROM read_parquet('{path}') WHERE CAST(arrived_at AS DATE) <= DATE '{day}'")
+        want = kept_pairs(con.execute(ingest.EXTRACT_COLLOCATIONS_FROM_LINES_SQL).df())
+        today = log[log.arrival_date == day]
+        entered, left = (kept_pairs(today[today.change == c]) for c in ("entered", "left"))
+        assert not entered.keys() & state and left.keys() <= state
+        state = (state | entered.keys()) - left.keys()
+        assert state == want.keys()
+        assert all(abs(score - want[pair]) < 1e-9 for pair, score in entered.items())
+
+
 def test_a_half_written_marker_does_not_block_a_restart(spark, tmp_path):
     store = StageStore(spark, str(tmp_path))
     (tmp_path / "numbers" / "_committed").mkdir(parents=True)
