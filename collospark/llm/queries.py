@@ -14,7 +14,7 @@ from collospark.llm.quality_rules import judge_quality
 from collospark.llm.repeated_bytes import remove_repeated_bytes
 from collospark.llm.repeated_spans import remove_repeated_spans
 from collospark.llm.sharding import assign_shards
-from collospark.llm.toxicity import REJECT_SCORE, ToxicityModel, fit_toxicity, score_toxicity
+from collospark.llm.toxicity import REJECT_SCORE, ToxicityModel, fit_toxicity, labelled_examples, score_toxicity
 from collospark.llm.url_rules import SITE_RULES, judge_urls
 from collospark.session import table_path
 
@@ -64,7 +64,7 @@ def held_out(doc_id: Column) -> Column:
 def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
     """The model learned from the labelled documents that are not held out."""
     labels = read(spark, tables_dir, "labels").select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
-    return fit_toxicity(read(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return fit_toxicity(labelled_examples(read(spark, tables_dir, "documents"), labels))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

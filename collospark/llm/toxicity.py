@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from collospark.llm.text import words
 from collospark.session import materialize, scratch_path
 
-#: Labelled documents to learn from; more are sampled down to about this many.
+#: Labelled documents to learn from; of more, about this many are drawn by a hash.
 MAX_EXAMPLES = 12_000
 REJECT_SCORE = 0.7
 STEM_CHARS = (4, 5, 6, 8)
@@ -47,9 +47,9 @@ class ToxicityModel:
 
 
 def learn_lexicon(examples: DataFrame) -> list[str]:
-    """Stems typical of toxic examples (``text``, ``toxic``), each the shortest that tells."""
+    """Stems typical of toxic examples (``text``, ``toxic``), each the shortest that tells; words shorter than any stem count whole."""
     stems = F.array_distinct(F.flatten(F.transform(words(F.col("text")), lambda w: F.array(
-        *[F.when(F.length(w) >= n, F.substring(w, 1, n)) for n in STEM_CHARS]))))
+        F.when(F.length(w) < STEM_CHARS[0], w), *[F.when(F.length(w) >= n, F.substring(w, 1, n)) for n in STEM_CHARS]))))
     counts = examples.agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("all")).first()
     toxic, clean = counts["toxic"] or 0, (counts["all"] or 0) - (counts["toxic"] or 0)
     if not toxic or not clean:
@@ -57,17 +57,25 @@ def learn_lexicon(examples: DataFrame) -> list[str]:
     seen = examples.select("toxic", F.explode(stems).alias("stem")).where(F.col("stem").isNotNull())
     odds = ((F.col("bad") + 0.5) / toxic) / ((F.col("good") + 0.5) / clean)
     telling = (seen.groupBy("stem").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-               .where((F.col("bad") >= MIN_TOXIC_DOCS) & (odds >= MIN_ODDS)).orderBy(F.desc("bad"), "stem").limit(MAX_STEMS))
-    found = sorted((r["stem"] for r in telling.collect()), key=len)
-    return sorted(s for i, s in enumerate(found) if not any(s.startswith(p) for p in found[:i]))
+               .where((F.col("bad") >= MIN_TOXIC_DOCS) & (odds >= MIN_ODDS)))
+    found = {r["stem"]: r["bad"] for r in telling.collect()}
+    covered = {s for s in found if any(s[:n] in found for n in STEM_CHARS if n < len(s))}
+    return sorted(sorted(found.keys() - covered, key=lambda s: (-found[s], s))[:MAX_STEMS])
+
+
+def stem_pattern(stems: list[str]) -> str:
+    """A regular expression for words that begin with a stem, or are one shorter than any stem."""
+    if not stems:
+        return "(?!)"
+    return "(?<![\\p{L}])(?:" + "|".join(re.escape(s) + ("(?![\\p{L}])" if len(s) < STEM_CHARS[0] else "") for s in stems) + ")"
 
 
 def features(text: Column, stems: list[str]) -> list[Column]:
     """The model's features of a text, in the order of ``FEATURES``; all 0 for null and blank texts."""
     body = F.coalesce(text, F.lit(""))
     lower = F.lower(body)
-    per_word = F.size(F.split(body, " ")).cast("double")
-    hit = "(?<![\\p{L}])(?:" + "|".join(map(re.escape, stems)) + ")" if stems else "(?!)"
+    per_word = F.greatest(F.regexp_count(body, F.lit("\\S+")), F.lit(1)).cast("double")
+    hit = stem_pattern(stems)
     person = "(?<![\\p{L}])(?:" + "|".join(SECOND_PERSON) + ") (?:\\S+ ){0,3}?" + hit
     hits = F.regexp_count(lower, F.lit(hit))
     return [hits / per_word, F.when(hits > 0, F.regexp_count(lower, F.lit(person))).otherwise(0) / per_word,
@@ -81,6 +89,18 @@ def with_features(rows: DataFrame, stems: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(named), outputCol="_features").transform(rows.withColumns(named)).drop(*named)
 
 
+def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+    """``text`` and ``toxic`` of about ``max_examples`` labelled documents (all, if fewer).
+
+    Labels are drawn by a hash of ``doc_id``. Only these few are broadcast; they pick their
+    texts in the scan, and no text is shuffled. Labels with a null are left out.
+    """
+    known = labels.select("doc_id", "toxic").dropna()
+    share = min(1.0, max_examples / max(1, known.count()))
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
+
+
 def fit_toxicity(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn from ``examples`` (``text``, ``toxic`` 0 or 1); rows with a null in either are left out.
 
@@ -91,7 +111,7 @@ def fit_toxicity(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> Toxic
     usable = examples.select("text", F.col("toxic").cast("int").alias("toxic")).dropna()
     total = usable.count()
     share = min(1.0, max_examples / max(1, total))
-    part = F.pmod(F.xxhash64(F.substring("text", 1, 40)), F.lit(6_000_000))
+    part = F.pmod(F.xxhash64("text"), F.lit(6_000_000))
     sample = usable.withColumn("part", part).where(F.floor(F.col("part") / 6) < share * 1_000_000)
     sample = materialize(sample.withColumn("part", F.element_at(F.array(*[F.lit(x) for x in (0, 0, 0, 1, 1, 2)]), (F.col("part") % 6 + 1).cast("int"))).repartition(8), f"{work}/examples")
     base_rate = float(sample.agg(F.avg("toxic")).first()[0] or 0.0)
