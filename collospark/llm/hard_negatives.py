@@ -77,7 +77,7 @@ def along_curve(rows: DataFrame, width: int, low: int, high: int, parts: int) ->
         return pd.Series(hilbert_keys(np.clip(cells, 0, (1 << HILBERT_BITS) - 1), HILBERT_BITS))
 
     order = ["label", "key", "id"]
-    return rows.withColumn("key", key("vector")).repartitionByRange(parts, *order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
+    return rows.withColumn("key", key("vector")).repartitionByRange(parts, *order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id() % parts)
 
 
 def pack_blocks(rows: DataFrame, width: int, parts: int) -> DataFrame:
@@ -87,7 +87,7 @@ def pack_blocks(rows: DataFrame, width: int, parts: int) -> DataFrame:
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             vectors, out = matrix(batch["vector"], width), []
-            shelf = min(batch["part"].iloc[0], parts - 1) * shelves // parts if len(batch) else 0
+            shelf = batch["part"].iloc[0] * shelves // parts if len(batch) else 0
             for label, at in batch.groupby("label", sort=False).indices.items():
                 for rows_at in np.split(at, range(BLOCK_ROWS, len(at), BLOCK_ROWS)):
                     block = vectors[rows_at]
