@@ -6,7 +6,8 @@ the longest n-gram in the table that ends at it, times ``BACKOFF`` for each shor
 step, and a document by the mean logarithm over its words.
 
 Counts cover the whole corpus and are combined map-side; tables are partitioned
-by the hash of the n-gram, and adaptive execution splits frequent ones.
+by the hash of the n-gram, and adaptive execution splits frequent ones. Scoring a corpus
+under its own three-word counts takes the shorter way of ``backoff_batches``.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collospark.llm.backoff_batches import score_within
 from collospark.llm.text import word_hashes
 from collospark.operators.joins import join_small
 from collospark.session import materialize, scratch_path
@@ -59,6 +61,9 @@ def score_documents(docs: DataFrame, corpus: DataFrame | None = None, order: int
     """
     work = scratch_path(docs.sparkSession, "backoff")
     named = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("body"))
+    if corpus is None and order == 3:
+        scored = named.select("doc").distinct().join(score_within(named, work), F.xxhash64("doc") == F.col("seal"), "left")
+        return scored.select(F.col("doc").alias(doc_id), F.coalesce("n_words", F.lit(0)).alias("n_words"), "score")
     source = named if corpus is None else corpus.select(F.lit(0).alias("doc"), F.col(text).alias("body"))
     tables = ngram_model(source, order, work)
     least = tables[0].agg(F.min("weight")).first()[0] or 0.0
