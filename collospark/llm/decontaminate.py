@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collospark.llm.containment import MIN_CONTAINMENT, find_contained
+from collospark.llm.text import unused
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
@@ -18,5 +19,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_containment: float =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; all other rows and columns as they were."""
-    leaks = contaminated(docs, benchmark, min_containment).select(F.col("doc_id").alias("leaking_id")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leaking_id")), "left_anti")
+    leaking = unused("leaking_id", docs.columns)
+    leaks = contaminated(docs, benchmark, min_containment).select(F.col("doc_id").alias(leaking)).distinct()
+    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col(leaking)), "left_anti")

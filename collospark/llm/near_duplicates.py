@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collospark.llm.bagminhash import bag_signatures, band_hashes, mix
-from collospark.llm.text import shingle_hashes, word_hashes
+from collospark.llm.text import shingle_hashes, unused, word_hashes
 from collospark.operators.graph import connected_components
 from collospark.session import materialize, scratch_path
 
@@ -178,7 +178,8 @@ def _block_links(apart: DataFrame, bags: DataFrame, min_similarity: float) -> Da
     as_left = sized.where(stray).select("*", F.lit(True).alias("is_left"), own[0].alias("i"), F.explode(every[1]).alias("j"))
     as_right = sized.select("*", F.lit(False).alias("is_left"), F.explode(every[0]).alias("i"), own[1].alias("j"))
     rows = as_left.unionByName(as_right).select("band", "value", "i", "j", "is_left", "doc", "root", "bag")
-    return rows.groupBy("band", "value", "i", "j").applyInPandas(_linked_blocks(min_similarity), "a bigint, b bigint")
+    # Without this, rows stay dealt by bucket and one task compares all blocks of a large one.
+    return rows.repartition("band", "value", "i", "j").groupBy("band", "value", "i", "j").applyInPandas(_linked_blocks(min_similarity), "a bigint, b bigint")
 
 
 def _link_buckets(shared: DataFrame, bags: DataFrame, min_similarity: float, work: str) -> DataFrame:
@@ -235,6 +236,14 @@ def near_duplicate_groups(docs: DataFrame, min_similarity: float = MIN_SIMILARIT
 
 
 def keep_one_per_group(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """``docs`` without near copies: of each group, only the document with the smallest ``doc_id`` stays."""
-    extra = near_duplicate_groups(docs, min_similarity).where(F.col("doc_id") != F.col("group_id")).select(F.col("doc_id").alias("copy_id"))
-    return docs.join(extra, F.col("doc_id") == F.col("copy_id"), "left_anti")
+    """``docs`` without near copies: of each group, only the document with the smallest ``doc_id`` stays.
+
+    Rows that share an id, or have none, stay once per text.
+    """
+    extra = near_duplicate_groups(docs, min_similarity).where(F.col("doc_id") != F.col("group_id")).select(F.col("doc_id").alias(unused("copy_id", docs.columns)))
+    kept = docs.join(extra, docs["doc_id"] == extra[extra.columns[0]], "left_anti")
+    shared = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("doc_id").alias("shared_id"))
+    if shared.isEmpty():
+        return kept
+    same = kept["doc_id"].eqNullSafe(shared["shared_id"])
+    return kept.join(shared, same, "left_anti").unionByName(kept.join(shared, same, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from collospark.llm.text import OTHER_BLANKS
+from collospark.llm.text import OTHER_BLANKS, unused
 from collospark.operators.joins import join_small
 from collospark.session import materialize, scratch_path
 
@@ -176,11 +176,12 @@ def remove_repeated_spans(docs: DataFrame, size: int = SPAN_SENTENCES, doc_id: s
     repeated = materialize(seen.where(~F.col("first").eqNullSafe(F.col("last"))).select("span", "first"), f"{work}/repeated")
     later = join_small(spans, repeated, "span").where(~F.struct("doc", "pos").eqNullSafe(F.col("first")))
     runs, passages = (F.collect_set(F.when(F.col("by_word") == by_word, F.col("pos"))) for by_word in (False, True))
-    cuts = materialize(later.groupBy(F.col("doc").alias("cut_doc")).agg(F.struct(runs.alias("runs"), passages.alias("passages")).alias("cuts")), f"{work}/cuts")
+    cut_doc, found, rest = (unused(name, docs.columns) for name in ("cut_doc", "cuts", "shorter"))
+    cuts = materialize(later.groupBy(F.col("doc").alias(cut_doc)).agg(F.struct(runs.alias("runs"), passages.alias("passages")).alias(found)), f"{work}/cuts")
 
     kept = [c for c in docs.columns if c != "removed_sentences"]
-    joined = join_small(docs.select(*kept), cuts, F.col(doc_id).eqNullSafe(F.col("cut_doc")), "left")
-    shorter = _cut(size)(F.when(F.col("cuts").isNotNull(), F.col(text)), F.col("cuts.runs"), F.col("cuts.passages"))
-    parts = joined.select(*kept, "cuts", shorter.alias("shorter"))
-    return parts.select(*[F.when(F.col("cuts").isNull(), F.col(c)).otherwise(F.col("shorter.text")).alias(c) if c == text else F.col(c) for c in kept],
-                        F.col("shorter.removed").alias("removed_sentences"))
+    joined = join_small(docs.select(*kept), cuts, F.col(doc_id).eqNullSafe(F.col(cut_doc)), "left")
+    shorter = _cut(size)(F.when(F.col(found).isNotNull(), F.col(text)), F.col(f"{found}.runs"), F.col(f"{found}.passages"))
+    parts = joined.select(*kept, found, shorter.alias(rest))
+    return parts.select(*[F.when(F.col(found).isNull(), F.col(c)).otherwise(F.col(f"{rest}.text")).alias(c) if c == text else F.col(c) for c in kept],
+                        F.col(f"{rest}.removed").alias("removed_sentences"))

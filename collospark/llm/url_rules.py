@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from collospark.llm.text import unused
 from collospark.operators.joins import join_small
 
 #: Rule and verdict. The longest rule that fits a URL decides.
@@ -84,9 +85,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
              .select("rule", "verdict", F.col("rarest.token").alias("token"), rule_pattern(F.col("rule")).alias("pattern")))
 
     fitting = join_small(tokens, index, "token").where(F.expr("address rlike pattern"))
-    best = fitting.groupBy("seen_url").agg(
-        F.min(F.struct((-F.length("rule")).alias("shortness"), "rule", "verdict")).alias("best"))
+    seen_url, found = (unused(name, pages.columns) for name in ("seen_url", "best"))
+    best = fitting.groupBy(F.col("seen_url").alias(seen_url)).agg(
+        F.min(F.struct((-F.length("rule")).alias("shortness"), "rule", "verdict")).alias(found))
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    return pages.select(*kept).join(best, F.col(url) == F.col("seen_url"), "left").select(
+    return pages.select(*kept).join(best, F.col(url) == F.col(seen_url), "left").select(
         *kept, F.coalesce(url_host(F.col(url)), F.lit("")).alias("host"), F.coalesce(url_path(F.col(url)), F.lit("")).alias("path"),
-        F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(DEFAULT_VERDICT)).alias("verdict"))
+        F.col(f"{found}.rule").alias("rule"), F.coalesce(f"{found}.verdict", F.lit(DEFAULT_VERDICT)).alias("verdict"))

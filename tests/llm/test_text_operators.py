@@ -210,3 +210,13 @@ def test_toxicity_without_examples_and_with(spark):
     model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
     scored = {r.doc_id: r.score for r in score_toxicity(frame(spark, [(1, prose(900, 40) + " zorgling zorgling"), (2, prose(901, 40)), (3, None)]).drop("score"), model).collect()}
     assert scored[1] > 0.7 and scored[2] < 0.3 and scored[3] < 0.3
+
+
+def test_working_columns_never_clash(spark):
+    """A page table with the names that the rules use for their own columns."""
+    pages = spark.createDataFrame([(1, "http://a.example.net/en/x", "mine", "mine"), (1, "http://a.example.net/en/x", "mine", "mine"), (2, None, "mine", "mine")],
+                                  "page_id bigint, url string, best string, seen_url string")
+    rules = spark.createDataFrame(SITE_RULES, "rule string, verdict string")
+    got = sorted((r.page_id, r.host, r.path, r.rule, r.verdict, r.best, r.seen_url) for r in judge_urls(pages, rules).collect())
+    assert got == [(1, "a.example.net", "/en/x", "example.net/en/", "allow", "mine", "mine")] * 2 + [(2, "", "", None, "allow", "mine", "mine")]
+    assert judge_urls(pages.limit(0), rules).collect() == []
