@@ -20,9 +20,9 @@ from collospark.session import materialize, scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
-    scored = score_toxicity(docs, toxicity_model(spark, tables_dir))
-    return scored.where(F.col("score") < REJECT_SCORE).select(*docs.columns)
+    """Documents that the toxicity model does not reject, all columns as they came, one named ``score`` too."""
+    rows = docs.select(F.struct("*").alias("document"), "text")
+    return score_toxicity(rows, toxicity_model(spark, tables_dir)).where(F.col("score") < REJECT_SCORE).select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,9 +31,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without passages that an earlier place holds; ``n_chars`` follows the text."""
-    cut = remove_repeated_spans(docs)
-    return cut.withColumn("n_chars", F.when(F.col("removed_sentences") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    """All documents, without passages that an earlier place holds; ``n_chars``, if there, follows the text."""
+    # The operator's own count must not replace a column of the documents.
+    cut = remove_repeated_spans(docs.withColumnRenamed("removed_sentences", "held_removed_sentences"))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.when(F.col("removed_sentences") > 0, F.length("text")).otherwise(F.col("n_chars")))
+    return cut.drop("removed_sentences").withColumnRenamed("held_removed_sentences", "removed_sentences").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
