@@ -30,7 +30,7 @@ from collospark.operators.joins import join_small
 from collospark.session import materialize
 
 #: Word pairs per bucket, which one task counts at a time.
-BUCKET_PAIRS = 4_000_000
+BUCKET_PAIRS = 2_500_000
 #: Pairs of a bucket that are sorted at once.
 SORTED_PAIRS = 500_000
 #: Occurrences in a batch of texts from which a pair is counted there.
@@ -173,7 +173,7 @@ def score_buckets(buckets: int):
         times = np.append(np.ones(own, dtype=np.uint32), join(6, np.uint32))
         rows[1:] = []
         value = np.empty(len(pair))
-        share = pair % np.uint64(1 + len(pair) // SORTED_PAIRS)
+        share = (pair % np.uint64(1 + len(pair) // SORTED_PAIRS)).astype(np.uint16)
         for part in range(1 + len(pair) // SORTED_PAIRS):
             at = np.flatnonzero(share == part)
             value[at] = pair_scores(pair[at], follower[at], times[at])
