@@ -1,16 +1,18 @@
 """Packing documents into training sequences of several permitted lengths.
 
 Best fit with variable capacities: pieces go, longest first, into the open
-sequence that they fill best; if none has room, a new one opens. Which length to
-open is optimised jointly: each permitted length is tried as the usual one, every
-sequence is finally cut down to the shortest length that holds its contents,
-and the cheapest outcome stands. Groups of a fixed number of pieces are packed
+sequence that they fill best; if none has room, a new one opens, of the length that
+costs least per token when filled with the pieces still to come. Every sequence is
+finally cut down to the shortest length that holds its contents. As openings also
+shape what later pieces find, one usual length for all of them is tried too, and the cheapest
+outcome stands. Groups of a fixed number of pieces are packed
 independently, so the work spreads over tasks and no task grows with the data.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from operator import neg
 
 import numpy as np
 import pandas as pd
@@ -25,13 +27,32 @@ SEQUENCE_OVERHEAD = 16
 GROUP_PIECES = 20_000
 
 
-def best_fit(lengths: list[int], capacities: tuple[int, ...], usual: int) -> tuple[list[int], list[int]]:
-    """Bin of each piece (given longest first) and the final capacity of each bin."""
+def cheapest_opening(lengths: list[int], at: int, capacities: tuple[int, ...]) -> int:
+    """The capacity that costs least per token if piece ``at`` opens it and later ones fill it, longest first; ties go to the longest."""
+    least, chosen = float("inf"), capacities[-1]
+    for capacity in reversed(capacities):
+        used, following = lengths[at], at + 1
+        if used > capacity:
+            break
+        while (following := bisect_left(lengths, used - capacity, following, key=neg)) < len(lengths):
+            used += lengths[following]
+            following += 1
+        cost = (next(c for c in capacities if c >= used) + SEQUENCE_OVERHEAD) / used
+        if cost < least:
+            least, chosen = cost, capacity
+    return chosen
+
+
+def best_fit(lengths: list[int], capacities: tuple[int, ...], usual: int | None = None) -> tuple[list[int], list[int]]:
+    """Bin of each piece (given longest first) and the final capacity of each bin.
+
+    Bins open with the ``usual`` capacity where the piece fits it, or with the cheapest at that moment.
+    """
     room: dict[int, list[int]] = {}
     rooms: list[int] = []
     used: list[int] = []
     bins = []
-    for length in lengths:
+    for number, length in enumerate(lengths):
         at = bisect_left(rooms, length)
         if at < len(rooms):
             left = rooms[at]
@@ -39,7 +60,7 @@ def best_fit(lengths: list[int], capacities: tuple[int, ...], usual: int) -> tup
             if not room[left]:
                 del room[left], rooms[at]
         else:
-            left = next(c for c in capacities if c >= max(length, usual))
+            left = next(c for c in capacities if c >= max(length, usual)) if usual else cheapest_opening(lengths, number, capacities)
             chosen = len(used)
             used.append(0)
         used[chosen] += length
@@ -54,8 +75,8 @@ def best_fit(lengths: list[int], capacities: tuple[int, ...], usual: int) -> tup
 
 
 def pack_group(lengths: list[int], capacities: tuple[int, ...]) -> tuple[list[int], list[int]]:
-    """The cheapest packing over all choices of the length to open."""
-    packed = [best_fit(lengths, capacities, usual) for usual in capacities]
+    """The cheapest packing: each bin opened at its least cost, or all with one usual capacity."""
+    packed = [best_fit(lengths, capacities, usual) for usual in (None, *capacities)]
     return min(packed, key=lambda p: sum(p[1]) + SEQUENCE_OVERHEAD * len(p[1]))
 
 

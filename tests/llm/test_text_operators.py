@@ -13,7 +13,7 @@ from collospark.llm.containment import find_contained
 from collospark.llm.decontaminate import drop_contaminated
 from collospark.llm.licenses import scan_licenses
 from collospark.llm.near_duplicates import near_duplicate_groups, overlaps, weighted_jaccard
-from collospark.llm.packing import best_fit, pack_documents
+from collospark.llm.packing import SEQUENCE_OVERHEAD, best_fit, cheapest_opening, pack_documents, pack_group
 from collospark.llm.quality_rules import judge_quality
 from collospark.llm.repeated_spans import remove_repeated_spans
 from collospark.llm.sharding import assign_shards
@@ -220,3 +220,30 @@ def test_working_columns_never_clash(spark):
     got = sorted((r.page_id, r.host, r.path, r.rule, r.verdict, r.best, r.seen_url) for r in judge_urls(pages, rules).collect())
     assert got == [(1, "a.example.net", "/en/x", "example.net/en/", "allow", "mine", "mine")] * 2 + [(2, "", "", None, "allow", "mine", "mine")]
     assert judge_urls(pages.limit(0), rules).collect() == []
+
+
+def test_sequences_open_at_the_least_cost():
+    # Full, the long sequence has the least overhead per word; pieces that leave it half empty rather fill a shorter one.
+    assert cheapest_opening([9, 7, 8, 8], 0, (16, 32)) == 32
+    assert cheapest_opening([9, 7, 1], 0, (16, 32)) == 16
+    rng = random.Random(5)
+    for _ in range(30):
+        lengths = sorted((rng.randint(1, 64) for _ in range(40)), reverse=True)
+        cost = lambda packed: sum(packed[1]) + SEQUENCE_OVERHEAD * len(packed[1])
+        chosen = pack_group(lengths, (16, 32, 64))
+        assert cost(chosen) <= min(cost(best_fit(lengths, (16, 32, 64), usual)) for usual in (None, 16, 32, 64))
+        held = Counter()
+        for length, at in zip(lengths, chosen[0]):
+            held[at] += length
+        assert all(min(c for c in (16, 32, 64) if c >= held[at]) == size for at, size in enumerate(chosen[1]))
+
+
+def test_a_few_large_texts_leave_shards_even(spark):
+    rng = random.Random(11)
+    sizes = [40_000, 30_000, 30_000] + [rng.randint(1, 9000) for _ in range(400)]
+    rows = assign_shards(frame(spark, [(i, "x" * n) for i, n in enumerate(sizes)]), 20).collect()
+    held = Counter()
+    for r in rows:
+        held[r.shard] += r.size
+    mean = sum(held.values()) / 20
+    assert len(held) == 20 and max(held.values()) - min(held.values()) <= 0.02 * mean
