@@ -44,6 +44,13 @@ def pmi(c12="c12", n="n", c1="c1", c2="c2") -> Column:
     return F.when(defined, F.log(ratio))
 
 
+def literal_npmi(c12="c12", n="n", c1="c1", c2="c2") -> Column:
+    """``npmi`` as a sum of four logarithms over -ln(c12 / n), last bits included."""
+    c12, n, c1, c2 = map(col_or_name, (c12, n, c1, c2))
+    score = (F.log(c12) + F.log(n) - F.log(c1) - F.log(c2)) / -F.log(c12 / n)
+    return F.when((c12 != n) & (c12 > 0) & (c1 > 0) & (c2 > 0) & (n > 0), score)
+
+
 def npmi(c12="c12", n="n", c1="c1", c2="c2") -> Column:
     """PMI normalised by -ln(c12 / n); unclamped, null where undefined or where c12 = n."""
     c12c, nc = col_or_name(c12), col_or_name(n)

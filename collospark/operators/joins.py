@@ -10,7 +10,7 @@ the partitions of a hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,7 @@ DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
 # Rough per-row and per-column overhead of a broadcast hash relation, in bytes.
 _ROW_OVERHEAD = 32
 _COLUMN_OVERHEAD = 8
+_VARIABLE = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 
 def broadcast_budget(df: DataFrame) -> int:
@@ -32,15 +33,33 @@ def broadcast_budget(df: DataFrame) -> int:
     return int(raw)
 
 
+def variable_bytes(value: Column, kind: T.DataType) -> Column | None:
+    """Bytes of a value beyond its column's fixed part; None for types that have none."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        size = F.octet_length(value)
+    elif isinstance(kind, T.ArrayType):
+        size = F.when(value.isNotNull(), F.size(value)).cast("bigint") * _COLUMN_OVERHEAD
+        if isinstance(kind.elementType, _VARIABLE):
+            size += F.aggregate(value, F.lit(0).cast("bigint"), lambda total, item: total + variable_bytes(item, kind.elementType))
+    elif isinstance(kind, T.MapType):
+        size = (variable_bytes(F.map_keys(value), T.ArrayType(kind.keyType))
+                + variable_bytes(F.map_values(value), T.ArrayType(kind.valueType)))
+    elif isinstance(kind, T.StructType):
+        size = F.lit(_COLUMN_OVERHEAD * len(kind.fields))
+        for field in kind.fields:
+            inner = variable_bytes(value.getField(field.name), field.dataType)
+            size = size if inner is None else size + inner
+    else:
+        return None
+    return F.coalesce(size.cast("bigint"), F.lit(0).cast("bigint"))
+
+
 def estimated_bytes(df: DataFrame) -> int:
-    """One small aggregate job: rows times a fixed overhead plus the bytes of every string."""
-    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    exprs = [F.count(F.lit(1)).alias("rows")]
-    exprs += [F.sum(F.octet_length(F.col(c))).alias(f"len_{i}") for i, c in enumerate(strings)]
-    row = df.agg(*exprs).first()
-    rows = row["rows"] or 0
-    text = sum((row[f"len_{i}"] or 0) for i in range(len(strings)))
-    return rows * (_ROW_OVERHEAD + _COLUMN_OVERHEAD * len(df.columns)) + text
+    """One small aggregate job: rows times a fixed overhead plus the bytes of strings, arrays, maps and structs."""
+    sizes = [variable_bytes(df[f"`{f.name}`"], f.dataType) for f in df.schema.fields]
+    sums = [F.sum(size) for size in sizes if size is not None]
+    rows, *texts = df.agg(F.count(F.lit(1)), *sums).first()
+    return rows * (_ROW_OVERHEAD + _COLUMN_OVERHEAD * len(df.columns)) + sum(text or 0 for text in texts)
 
 
 def fits_broadcast(small: DataFrame, budget: int | None = None) -> bool:

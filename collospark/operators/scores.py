@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from collospark.functions.expressions import NPMI_UNIT_SCALE, npmi, npmi_units, pmi
+from collospark.functions.expressions import NPMI_UNIT_SCALE, literal_npmi, npmi, npmi_units, pmi
 
 VIOLATION_REASONS = ("zero_count", "zero_marginal", "infinite_npmi")
 
@@ -20,9 +20,9 @@ def with_pmi(df: DataFrame) -> DataFrame:
     return df.withColumn("pmi", pmi())
 
 
-def with_npmi(df: DataFrame) -> DataFrame:
-    """npmi = pmi / -ln(c12 / n), unclamped; null where undefined or c12 = n."""
-    return df.withColumn("npmi", npmi())
+def with_npmi(df: DataFrame, literal: bool = False) -> DataFrame:
+    """npmi = pmi / -ln(c12 / n), unclamped; null where undefined or c12 = n. ``literal`` keeps the last bits of a sum of logarithms."""
+    return df.withColumn("npmi", literal_npmi() if literal else npmi())
 
 
 def decade_npmi_totals(scores: DataFrame, stabilize: bool = True) -> DataFrame:

@@ -124,7 +124,7 @@ class CollocationJob:
                 counted = join_small(counted, self.store.read("decade_sizes"), "decade")
                 if self.on_violation == "fail":
                     counted = fail_on_violations(counted)
-                self.store.write("scores", with_npmi(counted).select(*SCORED_COLUMNS))
+                self.store.write("scores", with_npmi(counted, literal=not self.stabilize).select(*SCORED_COLUMNS))
                 seconds.unpersist()
             if not self.store.is_complete("decade_totals"):
                 scored = self.store.read("scores")
