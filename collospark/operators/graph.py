@@ -10,9 +10,8 @@ count never grows, and the graph becomes a forest of stars, each centred on the
 smallest vertex of its component, in O(log^2 n) rounds whatever the diameter.
 
 PageRank is power iteration with uniform teleport and dangling mass spread
-over the decade's vertices. Rank vectors hold one row per vertex, are cached
-between iterations and written to the checkpoint folder every few iterations
-to cut the lineage.
+over the decade's vertices. That mass only scales a decade's ranks, so it is
+left out until the end, and several steps run as one job.
 """
 
 from __future__ import annotations
@@ -92,58 +91,42 @@ def pagerank(edges: DataFrame, group: str = "decade", damping: float = DAMPING,
     r(v) = (1 - d)/N + d * (sum over u -> v of r(u)/out(u) + sum over dangling u of r(u)/N),
     so ranks sum to 1 per group. Iterates until no rank moves by more than ``tolerance``.
 
-    Each iteration is one join of the rank table with the routes (every edge,
-    plus a self route per vertex that carries the vertex's own row forward) and
-    one aggregation per target vertex, so the rank table is referenced once and
-    the plan grows by one step per iteration. The rank table is cached and
-    written to the checkpoint folder every ``write_every`` iterations, which
-    cuts the lineage: a lost executor repeats at most that many steps. The
-    dangling mass and the largest move per group come back to the driver as
-    one row per group.
+    The first and the last term are the same for every vertex of a group, so r is a multiple of
+    the fixed point of x(v) = 1/N + d * sum over u -> v of x(u)/out(u), and each step needs nothing
+    but its neighbours: one join with the routes (every edge, plus a self route per vertex that
+    brings 1/N) and one sum per target. Routes are cached as the join needs them, so only
+    the sums are shuffled. ``write_every`` steps form one job, whose result is written to the checkpoint
+    folder; one row per group then comes back to the driver to tell how far the last step moved.
     """
     spark = edges.sparkSession
     work = scratch_path(spark, "pagerank")
     links = edges.select(group, "src", "dst").distinct()
     vertices = (links.select(group, F.col("src").alias("vertex"))
                 .unionByName(links.select(group, F.col("dst").alias("vertex"))).distinct())
-    routes = materialize(
-        links.select(group, F.col("src").alias("vertex"), F.col("dst").alias("target"), F.lit(False).alias("own"))
-        .unionByName(vertices.select(group, "vertex", F.col("vertex").alias("target"), F.lit(True).alias("own"))),
-        f"{work}/routes")
-    out_degree = routes.where(~F.col("own")).groupBy(group, "vertex").agg(F.count(F.lit(1)).alias("out"))
     sizes = vertices.groupBy(group).agg(F.count(F.lit(1)).cast("double").alias("n"))
-    start = (vertices.join(out_degree, [group, "vertex"], "left").fillna(0, ["out"]).join(sizes, group)
-             .select(group, "vertex", "out", "n", (1.0 / F.col("n")).alias("rank"), F.lit(1.0).alias("moved")))
-    state, cached = materialize(start, f"{work}/rank-0"), None
-
-    def group_stats(ranks: DataFrame) -> list:
-        # One row per group; computing it also fills the cache of ``ranks``.
-        return ranks.groupBy(group).agg(
-            F.sum(F.when(F.col("out") == 0, F.col("rank")).otherwise(0.0)).alias("dangling"),
-            F.max("moved").alias("moved")).collect()
-
-    stats = group_stats(state)
-    it = 0
-    while max((r["moved"] for r in stats), default=0.0) > tolerance:
-        it += 1
-        dangling = F.create_map(*[F.lit(v) for r in stats for v in (r[group], r["dangling"])])
-        flows = state.join(routes, [group, "vertex"]).select(
-            group, F.col("target").alias("vertex"),
-            F.when(F.col("own"), 0.0).otherwise(F.col("rank") / F.col("out")).alias("flow"),
-            F.when(F.col("own"), F.col("rank")).alias("old"), F.when(F.col("own"), F.col("out")).alias("out"),
-            F.when(F.col("own"), F.col("n")).alias("n"))
-        summed = flows.groupBy(group, "vertex").agg(F.sum("flow").alias("incoming"), F.max("old").alias("old"),
-                                                    F.max("out").alias("out"), F.max("n").alias("n"))
-        new_rank = (F.lit(1.0 - damping) / F.col("n")
-                    + F.lit(damping) * (F.col("incoming") + dangling[F.col(group)] / F.col("n")))
-        nxt = summed.select(group, "vertex", "out", "n", new_rank.alias("rank"),
-                            F.abs(new_rank - F.col("old")).alias("moved"))
-        previous = cached
-        if it % write_every == 0:
-            state, cached = materialize(nxt, f"{work}/rank-{it}"), None
-        else:
-            state = cached = nxt.persist(StorageLevel.MEMORY_AND_DISK)
-        stats = group_stats(state)
-        if previous is not None:
-            previous.unpersist()
-    return state.select(group, "vertex", "rank")
+    out_degree = links.groupBy(group, "src").agg(F.count(F.lit(1)).alias("out"))
+    along = links.join(out_degree, [group, "src"]).select(
+        group, F.col("src").alias("vertex"), F.col("dst").alias("target"), (F.lit(damping) / F.col("out")).alias("share"), F.lit(0.0).alias("base"))
+    own = vertices.join(sizes, group).select(
+        group, "vertex", F.col("vertex").alias("target"), F.lit(0.0).alias("share"), (1.0 / F.col("n")).alias("base"))
+    written = materialize(along.unionByName(own), f"{work}/routes")
+    state = written.where("base > 0").select(group, "vertex", F.col("base").alias("x"), F.lit(0.0).alias("old"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    routes = written.repartition(partitions, group, "vertex").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        steps, moved = 0, 1.0
+        while moved > tolerance:
+            for _ in range(write_every):
+                flows = routes.join(state.select(group, "vertex", "x").hint("shuffle_hash"), [group, "vertex"])
+                state = flows.groupBy(group, F.col("target").alias("vertex")).agg(
+                    F.sum(F.col("x") * F.col("share") + F.col("base")).alias("x"), F.sum(F.when(F.col("base") > 0, F.col("x"))).alias("old"))
+            steps += write_every
+            state = materialize(state, f"{work}/rank-{steps}")
+            step = F.abs(F.col("x") - F.col("old"))
+            stats = state.groupBy(group).agg(F.sum("x").alias("total"), F.max("x").alias("most"), F.sum(step).alias("all_moved"), F.max(step).alias("moved")).collect()
+            # A rank moves with its own x and with its group's total.
+            moved = max(((r["moved"] + r["most"] * r["all_moved"] / r["total"]) / r["total"] for r in stats), default=0.0)
+    finally:
+        routes.unpersist()
+    totals = state.groupBy(group).agg(F.sum("x").alias("total"))
+    return state.join(F.broadcast(totals), group).select(group, "vertex", (F.col("x") / F.col("total")).alias("rank"))
