@@ -21,6 +21,8 @@ from collospark.sources.batch_table import BatchTable
 from collospark.sources.ngram_text import classify_records, rejected_records, split_ngram_values, value_outcomes
 from collospark.sources.tables import NGRAM_LINES_SCHEMA, read_stop_words
 
+#: Bytes of new files in a micro-batch: enough to keep a cluster busy, whatever the number of files.
+BATCH_BYTES = 1 << 30
 HOURLY = "window_start timestamp, value_count bigint, records bigint, rejected bigint"
 
 
@@ -29,10 +31,13 @@ def table_stream_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}[.]parquet"
 
 
-def corpus_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw values as a stream: record_id, shard, arrived_at, value."""
-    return (spark.readStream.schema(NGRAM_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+def corpus_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw values as a stream: record_id, shard, arrived_at, value.
+
+    A micro-batch takes ``files_per_batch`` files or, by default, up to ``BATCH_BYTES``.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(NGRAM_LINES_SCHEMA).option(*limit).parquet(source)
 
 
 def _run(query) -> None:

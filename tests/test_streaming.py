@@ -43,6 +43,14 @@ def split_tables(spark, tables_root, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_many_batches_end_in_the_same_state(spark, split_tables, name, sql):
+def test_many_batches_end_in_the_same_state(spark, split_tables, name, sql, monkeypatch):
+    # Each file exceeds the limit, so that it forms a batch of its own.
+    monkeypatch.setattr(cs, "BATCH_BYTES", 1)
     tables, src = split_tables
     check(spark, tables, name, sql, expected_tables=src)
+
+
+def test_small_files_share_a_batch(spark, split_tables, tmp_path):
+    seen = []
+    cs.follow(cs.corpus_stream(spark, cs.table_stream_path(split_tables[0], "ngram_lines")), str(tmp_path), lambda values, batch: seen.append(batch))
+    assert seen == [0]
