@@ -7,7 +7,8 @@ nothing is lost or counted twice wherever the earlier run stopped. Values that w
 delivered more than once are withdrawn by one more batch of negative counts.
 
 ``CollocationUpkeep`` rescores the decades that a batch touched and replaces their
-collocations whole; decades never interact. It can log which pairs entered and left.
+collocations whole; decades never interact. Batches that have piled up are rescored
+together. It can log which pairs entered and left.
 
 Only arrival times and one number per batch pass through the driver.
 """
@@ -20,15 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collospark.operators.joins import join_small
+from collospark.operators.selection import validate_thresholds
 from collospark.operators.stopwords import remove_stopword_pairs
-from collospark.plans.collocation import CollocationJob
 from collospark.plans.corpus import MIN_NPMI, REL_MIN_NPMI, corpus, new_job
+from collospark.plans.states import PAIR_KEY, collocations_after
 from collospark.session import scratch_path
 from collospark.sources.batch_table import BatchTable
 from collospark.sources.ngram_text import accepted_records, classify_records, rejected_records, split_ngram_values
 from collospark.sources.tables import read_ngram_lines, read_stop_words
 
-PAIR_KEY = ["decade", "w1", "w2"]
 PAIR_CHANGES = "decade int, w1 string, w2 string, c12 bigint, records bigint"
 COLLOCATIONS = "decade int, npmi double, w1 string, w2 string, position int"
 REJECTS = "record_id bigint, line_no int, shard string, arrived_at timestamp, line string, reason string"
@@ -36,6 +37,8 @@ CHANGE_LOG = "arrival_date date, decade int, w1 string, w2 string, change string
 BATCH_INTERVAL = dt.timedelta(days=1)
 #: The batch that holds all withdrawals; arrivals have positive numbers.
 WITHDRAWALS = -1
+#: Batches whose decades are rescored together.
+BATCHES_AT_ONCE = 16
 
 
 # Standing collocations: each decade's rows are replaced whole -----------------
@@ -46,7 +49,8 @@ def collocations_table(spark: SparkSession, root: str) -> BatchTable:
 
 def replace_decades(table: BatchTable, ranked: DataFrame, decades: DataFrame, batch: int) -> None:
     """Make ``ranked`` the whole content of ``decades``; a decade left without pairs gets one row without words."""
-    table.write(join_small(decades.select("decade").distinct(), ranked, "decade", "left"), batch)
+    emptied = decades.select("decade").distinct().join(F.broadcast(ranked.select("decade").distinct()), "decade", "left_anti")
+    table.write(ranked.select(*table.schema.fieldNames()).unionByName(emptied, allowMissingColumns=True), batch)
 
 
 def current_collocations(table: BatchTable, before_batch: int | None = None) -> DataFrame:
@@ -130,17 +134,23 @@ class PairCountUpkeep:
         finally:
             classified.unpersist()
 
-    def merge_all(self, lines: DataFrame, interval: dt.timedelta = BATCH_INTERVAL, after_each=None) -> None:
-        """Merge every value that arrived since the last run, oldest first, and the last run's last batch again.
-
-        ``after_each(batch)`` runs after each merge.
-        """
+    def merge_all(self, lines: DataFrame, interval: dt.timedelta = BATCH_INTERVAL) -> None:
+        """Merge every value that arrived since the last run, oldest first, and the last run's last batch again."""
         last, *earlier = self.last_batches() or [None]
         again = [(earlier[0] if earlier else None, last)] if last is not None else []
-        for start, end in again + arrival_batches(lines, interval, last):
-            self.merge(in_window(lines, start, end), end)
-            if after_each is not None:
-                after_each(end)
+        batches = again + arrival_batches(lines, interval, last)
+        if len(batches) > 2:
+            lines = self._dealt(lines, batches)
+        for start, end in batches:
+            self.merge(in_window(lines, start, end) if len(batches) <= 2 else lines.where(F.col("batch") == end), end)
+
+    def _dealt(self, lines: DataFrame, batches: list[tuple[int | None, int]]) -> DataFrame:
+        """The values of all batches in a folder for each, so that merging many does not read the whole table for each."""
+        ends = F.array(*[F.lit(end).cast("bigint") for _, end in batches])
+        pending = in_window(lines, batches[0][0], batches[-1][1]).where(F.col("arrived_at").isNotNull())
+        path = scratch_path(lines.sparkSession, "arrivals")
+        pending.withColumn("batch", F.array_min(F.filter(ends, lambda end: end >= F.unix_micros("arrived_at")))).write.partitionBy("batch").parquet(path)
+        return lines.sparkSession.read.parquet(path)
 
     def withdraw_copies(self, lines: DataFrame) -> None:
         """Take back all merged values that equal an earlier one exactly; of equal times the smallest record id stays.
@@ -187,36 +197,43 @@ class CollocationUpkeep:
                  log_changes: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.thresholds = min_npmi, rel_min_npmi
+        self.thresholds = validate_thresholds(min_npmi, rel_min_npmi)
         self.log_changes = log_changes
         self.pairs = PairCountUpkeep(spark, f"{self.root}/pairs", stop_words)
         self.collocations = collocations_table(spark, f"{self.root}/collocations")
         self.log = BatchTable(spark, f"{self.root}/log", CHANGE_LOG)
 
-    def refresh(self, batch: int) -> None:
-        """Rescore the decades that ``batch`` touched and replace their collocations."""
-        decades = self.pairs.touched_decades().where(F.col("batch") == batch).select("decade").persist()
+    def refresh(self, *batches: int) -> None:
+        """Rescore the decades that each of ``batches``, oldest first, touched and replace their collocations."""
+        touched = self.pairs.touched_decades().where(F.col("batch").isin(*batches)).persist()
         try:
-            job = CollocationJob(self.spark, scratch_path(self.spark, "rescored-decades"), *self.thresholds)
-            job.store.write("pairs", self.pairs.current(decades))
-            ranked = job.collocations(write_files=False)
+            decades = F.broadcast(touched.select("decade").distinct())
+            changes = self.pairs.changes.newest("batch").select("batch", *PAIR_KEY, "c12", "records", F.lit(False).alias("was_kept"))
             if self.log_changes:
-                self.log.write(self._changes(ranked, job.scores(), decades, batch), batch)
-            replace_decades(self.collocations, ranked, decades, batch)
+                before = current_collocations(self.collocations, batches[0]).select(*PAIR_KEY, F.lit(True).alias("was_kept"))
+                changes = changes.unionByName(before, allowMissingColumns=True)
+            ranked, moved = collocations_after(changes.join(decades, "decade", "left_semi"), list(batches), touched, *self.thresholds, self.log_changes)
+            for batch in batches:
+                own = F.col("batch") == batch
+                if moved is not None:
+                    self.log.write(moved.where(own).select(F.to_date(F.timestamp_micros(F.lit(batch))).alias("arrival_date"), *PAIR_KEY,
+                                                           F.when(F.col("kept"), "entered").otherwise("left").alias("change"), "npmi"), batch)
+                replace_decades(self.collocations, ranked.where(own), touched.where(own), batch)
         finally:
-            decades.unpersist()
+            touched.unpersist()
 
-    def _changes(self, ranked: DataFrame, scores: DataFrame, decades: DataFrame, batch: int) -> DataFrame:
-        """Pairs kept either before or after ``batch``, with their score after it."""
-        before = current_collocations(self.collocations, batch).join(F.broadcast(decades), "decade", "left_semi")
-        side = lambda df, n: df.select(*PAIR_KEY, F.lit(n).alias("side"))
-        moved = side(before, -1).unionByName(side(ranked, 1)).groupBy(*PAIR_KEY).agg(F.sum("side").alias("side")).where("side <> 0")
-        return moved.join(scores.select(*PAIR_KEY, "npmi"), PAIR_KEY, "left").select(
-            F.to_date(F.timestamp_micros(F.lit(batch))).alias("arrival_date"), *PAIR_KEY, F.when(F.col("side") > 0, "entered").otherwise("left").alias("change"), "npmi")
+    def unscored_batches(self) -> list[int]:
+        """Merged batches whose decades may not all be rescored yet, oldest first: the last one rescored and all after it."""
+        of = lambda table: [r["batch"] for r in table.read().where("batch >= 0").select("batch").distinct().orderBy("batch").collect()]
+        last = of(self.collocations)[-1:]
+        return [batch for batch in of(self.pairs.changes) if [batch] >= last]
 
     def run(self, lines: DataFrame, interval: dt.timedelta = BATCH_INTERVAL) -> DataFrame:
         """Merge what arrived since the last run and return the collocations."""
-        self.pairs.merge_all(lines, interval, after_each=self.refresh)
+        self.pairs.merge_all(lines, interval)
+        batches = self.unscored_batches()
+        for i in range(0, len(batches), BATCHES_AT_ONCE):
+            self.refresh(*batches[i:i + BATCHES_AT_ONCE])
         return self.current()
 
     def withdraw_copies(self, lines: DataFrame) -> DataFrame:
