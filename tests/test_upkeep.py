@@ -187,6 +187,25 @@ def test_daily_changes_replay_to_each_days_collocations(spark, small_tables):
         assert all(abs(score - want[pair]) < 1e-9 for pair, score in entered.items())
 
 
+def test_piled_up_batches_are_rescored_together(spark, tmp_path, monkeypatch):
+    # Values made up for the test; on the third day no decade but 1990 gets any, and on the fifth none is readable.
+    days = ["red fox\t1990\t4\nred owl\t1990\t1\nold owl\t1990\t2\nsea bird\t1980\t3\nsea fish\t1980\t1", "red owl\t1990\t9\nsea bird\t1980\t1\nbig fish\t1980\t5",
+            "old fox\t1990\t7\nold owl\t1990\t1", "red fox\t1990\t30\nsea fish\t1980\t20\nfar sea\t1970\t2", "unreadable", "big bird\t1980\t2\nold red\t1990\t1"]
+    at = upkeep.dt.datetime(2026, 3, 2, 8)
+    lines = spark.createDataFrame([(i, "s", at + upkeep.dt.timedelta(days=i), text) for i, text in enumerate(days)],
+                                  "record_id bigint, shard string, arrived_at timestamp, value string")
+    stop = spark.createDataFrame([("the",)], "word string")
+    calls, logs, rescore = [], [], upkeep.collocations_after
+    monkeypatch.setattr(upkeep, "collocations_after", lambda changes, batches, *rest: calls.append(len(batches)) or rescore(changes, batches, *rest))
+    for together in (16, 2):
+        monkeypatch.setattr(upkeep, "BATCHES_AT_ONCE", together)
+        table = upkeep.CollocationUpkeep(spark, str(tmp_path / str(together)), stop, log_changes=True)
+        kept = rows(table.run(lines))
+        logs.append((kept, sorted(tuple(r) for r in table.changes().collect())))
+    assert calls == [5, 2, 2, 1]
+    assert logs[0] == logs[1] and {r[4] for r in logs[0][1]} == {"entered", "left"}
+
+
 def test_a_half_written_marker_does_not_block_a_restart(spark, tmp_path):
     store = StageStore(spark, str(tmp_path))
     (tmp_path / "numbers" / "_committed").mkdir(parents=True)
