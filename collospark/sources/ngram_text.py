@@ -12,7 +12,9 @@ reason that applies, as
 * ``short``: fewer than 3 fields,
 * ``bad_count``: the third field is not an ASCII integer within bigint range.
 
-Everything is built-in string functions, so it runs in generated code.
+Everything is built-in string functions, so it runs in generated code. Nearly all
+records have the plain form ``PLAIN_RECORD``; one match tells so, and their parts are
+cut without splitting the line. Only the others go through the whole rule.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from pyspark.sql import functions as F
 from collospark.functions.expressions import decade_of, parse_ascii_int
 
 REJECT_REASONS = ("short", "bad_year", "bad_count")
+#: A record that is surely accepted: two words, and numbers without a sign that are short enough for their types.
+PLAIN_RECORD = r"\A[^ \t]++ [^ \t]++[^\t]*+\t[0-9]{1,9}+\t[0-9]{1,18}+(?:\t|\z)"
 
 
 def split_ngram_values(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -54,18 +58,27 @@ def record_reason(line: F.Column) -> F.Column:
     words, fields, year, count = record_fields(line)
     nf, nw = F.size(fields), F.size(words)
     # An empty line's only field is "", which splits into one word.
-    return (F.when((nw < 2) | (nf < 2), F.lit("short"))
+    return (F.when(line.rlike(PLAIN_RECORD), F.lit(None).cast("string"))
+            .when((nw < 2) | (nf < 2), F.lit("short"))
             .when(year.isNull(), F.lit("bad_year"))
             .when(nf < 3, F.lit("short"))
             .when(count.isNull(), F.lit("bad_count")))
 
 
+def _part(text: F.Column, sep: str, number: int) -> F.Column:
+    """The part with this number, from 1, of a text that has at least so many."""
+    return F.substring_index(F.substring_index(text, sep, number), sep, -1)
+
+
 def classify_records(record_lines: DataFrame) -> DataFrame:
     """Add w1, w2, year, match_count and ``reason`` (null for an accepted record)."""
-    words, _, year, count = record_fields(F.col("line"))
-    return record_lines.select("*", F.get(words, 0).alias("w1"), F.get(words, 1).alias("w2"),
-                               year.alias("year"), count.alias("match_count"),
-                               record_reason(F.col("line")).alias("reason"))
+    line = F.col("line")
+    words, _, year, count = record_fields(line)
+    names = _part(line, "\t", 1)
+    either = lambda plain, other: F.when(line.rlike(PLAIN_RECORD), plain).otherwise(other)
+    return record_lines.select("*", either(_part(names, " ", 1), F.get(words, 0)).alias("w1"), either(_part(names, " ", 2), F.get(words, 1)).alias("w2"),
+                               either(_part(line, "\t", 2).try_cast("int"), year).alias("year"),
+                               either(_part(line, "\t", 3).try_cast("bigint"), count).alias("match_count"), record_reason(line).alias("reason"))
 
 
 def value_outcomes(lines: DataFrame, keep: list[str]) -> DataFrame:
@@ -76,10 +89,10 @@ def value_outcomes(lines: DataFrame, keep: list[str]) -> DataFrame:
                         F.size(F.filter(reasons, lambda r: r.isNotNull())).cast("bigint").alias("rejected"))
 
 
-def accepted_records(classified: DataFrame) -> DataFrame:
-    """Typed records: record_id, line_no, w1, w2, year, match_count, decade."""
+def accepted_records(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed records: record_id, line_no, w1, w2, year, match_count, decade (plus ``keep`` columns)."""
     return (classified.where(F.col("reason").isNull())
-            .select("record_id", "line_no", "w1", "w2", "year", "match_count")
+            .select("record_id", "line_no", *(keep or []), "w1", "w2", "year", "match_count")
             .withColumn("decade", decade_of("year")))
 
 

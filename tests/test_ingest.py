@@ -1,11 +1,13 @@
 """Raw corpus parsing: hand-built lines for every rule, and DuckDB checks over the tables."""
 
 import os
+from itertools import product
 
 import pytest
 from pyspark.sql import types as T
 
 from collospark.plans import ingest
+from collospark.sources import ngram_text
 from collospark.sources.ngram_text import accepted_records, classify_records, split_ngram_values
 from tests.support import assert_same_rows, rerank_without_ties, duck_frame
 
@@ -134,3 +136,14 @@ def test_a_stopped_run_goes_on_without_its_input(spark, tmp_path, small_tables):
 def test_without_a_list_common_english_words_are_dropped(spark):
     lines = spark.createDataFrame([(1, "The fox\t1990\t4\nred fox\t1990\t5\ngrey owl\t1990\t7")], LINES_SCHEMA)
     assert {(r.w1, r.w2) for r in ingest.extract_from_values(spark, lines, min_npmi=-1).collect()} == {("red", "fox"), ("grey", "owl")}
+
+
+def test_plain_records_are_read_as_the_whole_rule_reads_them(spark, monkeypatch):
+    # Lines made up for the test, with malformed ones among them.
+    names, numbers = ["a b", "a", "a  b", " a b", "a b ", "a b c", "", "a b\r"], ["1990", "+5", "-5", "", "x", "2147483648", "0000000005", "99999999999999999999", "1 "]
+    lines = ["\t".join(p) for n in (0, 1, 2) for p in product(names, *[numbers] * n)] + ["a b\t1990\t7\t1\t1", "a b\t1990\t7\t\t"]
+    frame = spark.createDataFrame([(i, 1, line) for i, line in enumerate(lines)], "record_id bigint, line_no int, line string")
+    got = ngram_text.classify_records(frame).collect()
+    monkeypatch.setattr(ngram_text, "PLAIN_RECORD", "(?!)")
+    assert got == ngram_text.classify_records(frame).collect()
+    assert {r.reason for r in got} == {None, *ngram_text.REJECT_REASONS}
