@@ -38,7 +38,7 @@ BATCH_INTERVAL = dt.timedelta(days=1)
 #: The batch that holds all withdrawals; arrivals have positive numbers.
 WITHDRAWALS = -1
 #: Batches whose decades are rescored together.
-BATCHES_AT_ONCE = 16
+BATCHES_AT_ONCE = 32
 
 
 # Standing collocations: each decade's rows are replaced whole -----------------
@@ -115,15 +115,15 @@ class PairCountUpkeep:
         self.changes = BatchTable(spark, f"{root}/changes", PAIR_CHANGES)
         self.quarantine = BatchTable(spark, f"{root}/quarantine", REJECTS)
         self.withdrawn = BatchTable(spark, f"{root}/withdrawn", "record_id bigint, stays bigint")
+        self.finished = BatchTable(spark, f"{root}/finished", "batches int")
 
-    def last_batches(self) -> list[int]:
-        """The two newest arrival batches, newest first."""
-        known = self.changes.read().where("batch >= 0").select("batch").distinct().orderBy(F.desc("batch")).limit(2)
-        return [r["batch"] for r in known.collect()]
+    def known_batches(self) -> list[int]:
+        """The arrival batches that have changes, oldest first."""
+        return self.changes.arrivals()
 
-    def _counts(self, classified: DataFrame, sign: int = 1) -> DataFrame:
-        kept = remove_stopword_pairs(accepted_records(classified), self.stop_words)
-        return kept.groupBy(*PAIR_KEY).agg((sign * F.sum("match_count")).cast("bigint").alias("c12"), (sign * F.count(F.lit(1))).alias("records"))
+    def _counts(self, classified: DataFrame, sign: int = 1, keys: tuple[str, ...] = ()) -> DataFrame:
+        kept = remove_stopword_pairs(accepted_records(classified, keep=[*keys]), self.stop_words)
+        return kept.groupBy(*keys, *PAIR_KEY).agg((sign * F.sum("match_count")).cast("bigint").alias("c12"), (sign * F.count(F.lit(1))).alias("records"))
 
     def merge(self, values: DataFrame, batch: int) -> None:
         """Count raw values as ``batch``; its rejected records go to the quarantine. Merging a batch again replaces it."""
@@ -135,30 +135,31 @@ class PairCountUpkeep:
             classified.unpersist()
 
     def merge_all(self, lines: DataFrame, interval: dt.timedelta = BATCH_INTERVAL) -> None:
-        """Merge every value that arrived since the last run, oldest first, and the last run's last batch again."""
-        last, *earlier = self.last_batches() or [None]
-        again = [(earlier[0] if earlier else None, last)] if last is not None else []
-        batches = again + arrival_batches(lines, interval, last)
-        if len(batches) > 2:
-            lines = self._dealt(lines, batches)
-        for start, end in batches:
-            self.merge(in_window(lines, start, end) if len(batches) <= 2 else lines.where(F.col("batch") == end), end)
-
-    def _dealt(self, lines: DataFrame, batches: list[tuple[int | None, int]]) -> DataFrame:
-        """The values of all batches in a folder for each, so that merging many does not read the whole table for each."""
-        ends = F.array(*[F.lit(end).cast("bigint") for _, end in batches])
-        pending = in_window(lines, batches[0][0], batches[-1][1]).where(F.col("arrived_at").isNotNull())
-        path = scratch_path(lines.sparkSession, "arrivals")
-        pending.withColumn("batch", F.array_min(F.filter(ends, lambda end: end >= F.unix_micros("arrived_at")))).write.partitionBy("batch").parquet(path)
-        return lines.sparkSession.read.parquet(path)
+        """Merge every value that arrived since the last finished run, and that run's last batch again.
+
+        All batches are counted in one pass. A run that stopped while it wrote them never counts as finished,
+        so the next one merges them all again.
+        """
+        last, known = max(self.finished.arrivals(), default=None), self.known_batches()
+        start = max((b for b in known if last is not None and b < last), default=None)
+        ends = {b for b in [*known, last] if b is not None and (start is None or b > start)} | {end for _, end in arrival_batches(lines, interval, last)}
+        if not ends:
+            return
+        values = in_window(lines, start, max(ends)).where(F.col("arrived_at").isNotNull())
+        batch = F.array_min(F.filter(F.array(*[F.lit(end).cast("bigint") for end in sorted(ends)]), lambda end: end >= F.unix_micros("arrived_at")))
+        keep = ["shard", "arrived_at", "batch"]
+        classified = classify_records(split_ngram_values(values.withColumn("batch", batch), keep=keep))
+        self.quarantine.write_each(rejected_records(classified, keep=keep))
+        self.changes.write_each(self._counts(classified, keys=("batch",)))
+        self.finished.write(lines.sparkSession.range(1).select(F.lit(len(ends)).alias("batches")), max(ends))
 
     def withdraw_copies(self, lines: DataFrame) -> None:
         """Take back all merged values that equal an earlier one exactly; of equal times the smallest record id stays.
 
         All withdrawals form one batch, so a repeated or resumed call changes nothing.
         """
-        last = self.last_batches()
-        merged = in_window(lines, None, last[0]) if last else lines.limit(0)
+        known = self.known_batches()
+        merged = in_window(lines, None, known[-1]) if known else lines.limit(0)
         kept = merged.groupBy("value").agg(F.min(F.struct("arrived_at", "record_id")).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
         copies = join_small(merged, kept.select("value", F.col("first.record_id").alias("stays")), "value").where(F.col("record_id") != F.col("stays"))
         self.withdrawn.write(copies, WITHDRAWALS)
@@ -204,29 +205,33 @@ class CollocationUpkeep:
         self.log = BatchTable(spark, f"{self.root}/log", CHANGE_LOG)
 
     def refresh(self, *batches: int) -> None:
-        """Rescore the decades that each of ``batches``, oldest first, touched and replace their collocations."""
+        """Rescore the decades that each of ``batches``, oldest first, touched and replace their collocations.
+
+        Where changes are logged, the log tells what each batch did, and the collocations are replaced once, by the last state.
+        """
         touched = self.pairs.touched_decades().where(F.col("batch").isin(*batches)).persist()
         try:
-            decades = F.broadcast(touched.select("decade").distinct())
             changes = self.pairs.changes.newest("batch").select("batch", *PAIR_KEY, "c12", "records", F.lit(False).alias("was_kept"))
+            ranked_after = touched
             if self.log_changes:
-                before = current_collocations(self.collocations, batches[0]).select(*PAIR_KEY, F.lit(True).alias("was_kept"))
-                changes = changes.unionByName(before, allowMissingColumns=True)
-            ranked, moved = collocations_after(changes.join(decades, "decade", "left_semi"), list(batches), touched, *self.thresholds, self.log_changes)
-            for batch in batches:
+                before = current_collocations(self.collocations, batches[0]).select(F.lit(batches[0]).alias("batch"), *PAIR_KEY, F.lit(0).alias("c12"), F.lit(0).alias("records"), F.lit(True).alias("was_kept"))
+                changes = changes.unionByName(before)
+                ranked_after = touched.select(F.lit(batches[-1]).cast("bigint").alias("batch"), "decade").distinct()
+            decades = F.broadcast(touched.select("decade").distinct())
+            ranked, moved = collocations_after(changes.join(decades, "decade", "left_semi"), list(batches), ranked_after, *self.thresholds, self.log_changes)
+            if moved is not None:
+                self.log.write_each(moved.select("batch", F.to_date(F.timestamp_micros("batch")).alias("arrival_date"), *PAIR_KEY,
+                                                 F.when(F.col("kept"), "entered").otherwise("left").alias("change"), "npmi"))
+            for batch in batches[-1:] if self.log_changes else batches:
                 own = F.col("batch") == batch
-                if moved is not None:
-                    self.log.write(moved.where(own).select(F.to_date(F.timestamp_micros(F.lit(batch))).alias("arrival_date"), *PAIR_KEY,
-                                                           F.when(F.col("kept"), "entered").otherwise("left").alias("change"), "npmi"), batch)
-                replace_decades(self.collocations, ranked.where(own), touched.where(own), batch)
+                replace_decades(self.collocations, ranked.where(own), ranked_after.where(own), batch)
         finally:
             touched.unpersist()
 
     def unscored_batches(self) -> list[int]:
-        """Merged batches whose decades may not all be rescored yet, oldest first: the last one rescored and all after it."""
-        of = lambda table: [r["batch"] for r in table.read().where("batch >= 0").select("batch").distinct().orderBy("batch").collect()]
-        last = of(self.collocations)[-1:]
-        return [batch for batch in of(self.pairs.changes) if [batch] >= last]
+        """Merged batches whose decades may not all be rescored yet, oldest first: those of the last rescoring and all after it."""
+        safe = self.collocations.arrivals()[-2:-1]
+        return [batch for batch in self.pairs.known_batches() if [batch] > safe]
 
     def run(self, lines: DataFrame, interval: dt.timedelta = BATCH_INTERVAL) -> DataFrame:
         """Merge what arrived since the last run and return the collocations."""

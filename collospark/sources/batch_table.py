@@ -28,6 +28,20 @@ class BatchTable:
     def write(self, rows: DataFrame, batch: int) -> None:
         rows.select(*self.schema.fieldNames()).write.parquet(f"{self.root}/batch={batch}/attempt={time.time_ns()}")
 
+    def write_each(self, rows: DataFrame) -> None:
+        """Write the rows of many batches, told apart by their ``batch``, in one pass.
+
+        A write that stops half way may leave some batches and not others, whatever their order.
+        """
+        named = rows.select(*self.schema.fieldNames(), "batch", F.lit(time.time_ns()).alias("attempt"))
+        named.write.mode("append").partitionBy("batch", "attempt").parquet(self.root)
+
+    def arrivals(self) -> list[int]:
+        """The batches with rows, oldest first, without those of negative numbers."""
+        if not path_exists(self.spark, self.root):
+            return []
+        return [r["batch"] for r in self.read().where("batch >= 0").select("batch").distinct().orderBy("batch").collect()]
+
     def read(self) -> DataFrame:
         """All rows of all attempts."""
         full = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType()), T.StructField("attempt", T.LongType())])

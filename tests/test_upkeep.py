@@ -144,6 +144,27 @@ def test_values_that_arrive_later_in_a_merged_interval_are_merged(spark, tmp_pat
     assert [tuple(r) for r in table.current().collect()] == [(1990, "red", "fox", 6)]
 
 
+def test_a_pass_over_many_batches_that_stopped_half_way_is_repeated(spark, tmp_path, monkeypatch):
+    # Values made up for the test.
+    at = upkeep.dt.datetime(2026, 3, 2, 8)
+    lines = spark.createDataFrame([(i, "s", at + upkeep.dt.timedelta(days=i), f"red fox\t1990\t{10 ** i}\nbad") for i in range(5)],
+                                  "record_id bigint, shard string, arrived_at timestamp, value string")
+    table = upkeep.PairCountUpkeep(spark, str(tmp_path / "table"), spark.createDataFrame([("the",)], "word string"))
+    # The first and the fourth day were written when the run stopped, the others were not.
+    whole = table.changes.write_each
+    with monkeypatch.context() as stopped:
+        stopped.setattr(table.changes, "write_each", lambda rows: whole(rows.where(F.dayofmonth(F.timestamp_micros("batch")).isin(2, 5))))
+        stopped.setattr(table.finished, "write", lambda *_: None)
+        table.merge_all(lines)
+    assert len(table.known_batches()) == 2
+    for _ in range(2):
+        table.merge_all(lines)
+        assert [tuple(r) for r in table.current().collect()] == [(1990, "red", "fox", 11111)]
+        assert len(table.known_batches()) == 5 and table.rejected().count() == 5
+    # The first whole pass wrote all days at once, the second one only the last day again.
+    assert table.changes.newest("batch").select("attempt").distinct().count() == 2
+
+
 def kept_pairs(frame):
     return {(int(r.decade), r.w1, r.w2): r.npmi for r in frame.itertuples()}
 
