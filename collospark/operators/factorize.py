@@ -16,7 +16,7 @@ Dense blocks are arrays of ``width`` doubles per word. Sparse-times-dense
 products are a join on the shared word and ``width`` sums per output word,
 which Spark combines map-side; the per-decade Gram matrices (l x l numbers per
 decade) are the only values that reach the driver, where numpy orthonormalises
-them. The random test matrix Omega is a hash of (decade, word, slot), so it
+them. Tasks multiply vectors by such small matrices in numpy, a batch of words at a time. The random test matrix Omega is a hash of (decade, word, slot), so it
 needs no storage and is the same on every executor and every retry. Every
 product is written to the checkpoint folder, so a lost executor repeats one
 product, not the chain.
@@ -25,11 +25,12 @@ product, not the chain.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from collospark.session import materialize, scratch_path
 
@@ -86,30 +87,42 @@ def multiply(matrix: DataFrame, block: DataFrame, along: str, out: str, width: i
 
 def gram_matrices(block: DataFrame, width: int) -> dict:
     """Per decade, the width x width matrix sum over words of vec vec^T, as numpy arrays."""
-    cells = [(a, b) for a in range(width) for b in range(a, width)]
-    row_sums = block.groupBy("decade").agg(
-        *[F.sum(F.col("vec")[a] * F.col("vec")[b]).alias(f"g{a}_{b}") for a, b in cells]).collect()
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict = {}
+        for batch in batches:
+            if len(batch):
+                decades = batch.column("decade").to_numpy(zero_copy_only=False)
+                vectors = batch.column("vec").flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+                for d in np.unique(decades).tolist():
+                    own = vectors[decades == d]
+                    sums[d] = sums.get(d, 0.0) + own.T @ own
+        for d, m in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([d] * width ** 2, pa.int32()), pa.array(np.arange(width ** 2), pa.int32()), pa.array(m.ravel())],
+                                             ["decade", "cell", "value"])
+
+    cells = block.select("decade", "vec").mapInArrow(partial, "decade int, cell int, value double").groupBy("decade", "cell").agg(F.sum("value").alias("value"))
     out: dict = {}
-    for r in row_sums:
-        m = np.zeros((width, width))
-        for a, b in cells:
-            m[a, b] = m[b, a] = r[f"g{a}_{b}"] or 0.0
-        out[r["decade"]] = m
-    return out
+    for r in cells.collect():
+        out.setdefault(r["decade"], np.zeros(width ** 2))[r["cell"]] = r["value"]
+    return {d: m.reshape(width, width) for d, m in out.items()}
 
 
 def apply_small(block: DataFrame, matrices: dict, width_out: int) -> DataFrame:
     """Each row's vec times its decade's small matrix (width_in x width_out), given per decade."""
-    spark = block.sparkSession
-    schema = T.StructType([T.StructField("decade", T.IntegerType()),
-                           T.StructField("m", T.ArrayType(T.ArrayType(T.DoubleType())))])
-    # One small matrix per decade: bounded by the number of decades times width squared.
-    table = spark.createDataFrame([(int(d), m.T.tolist()) for d, m in matrices.items()], schema)
-    joined = block.join(F.broadcast(table), "decade")
-    vec = F.transform(F.sequence(F.lit(0), F.lit(width_out - 1)), lambda j: F.aggregate(
-        F.arrays_zip(F.col("vec").alias("a"), F.element_at("m", j + 1).alias("b")), F.lit(0.0),
-        lambda acc, p: acc + p["a"] * p["b"]))
-    return joined.select("decade", "word", vec.alias("vec"))
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                decades = batch.column("decade").to_numpy(zero_copy_only=False)
+                vectors = batch.column("vec").flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+                out = np.empty((len(batch), width_out))
+                for d in np.unique(decades).tolist():
+                    out[decades == d] = vectors[decades == d] @ matrices[d]
+                ends = pa.array(np.arange(len(batch) + 1) * width_out, pa.int32())
+                yield pa.RecordBatch.from_arrays([batch.column("decade"), batch.column("word"), pa.ListArray.from_arrays(ends, pa.array(out.ravel()))],
+                                                 ["decade", "word", "vec"])
+
+    # One small matrix per decade goes with the tasks: the number of decades times width squared.
+    return block.select("decade", "word", "vec").mapInArrow(apply, "decade int, word string, vec array<double>")
 
 
 def _orthonormalise(block: DataFrame, width: int) -> DataFrame:
