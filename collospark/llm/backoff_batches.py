@@ -9,9 +9,10 @@ corpus, a text of words w1, w2, w3... scores
 and the usual factor for each word that its first two words lack before them.
 
 Word pairs with the word that follows are dealt into buckets by the pair's hash; a bucket
-holds all that is needed to count a pair and its followers. They travel in arrays, ten bytes
-each, grouped by text. A pair that is frequent within a batch of texts is counted there
-first and sent once per follower; its texts get their share by a join afterwards.
+holds all that is needed to count a pair and its followers. Texts are taken a piece at a time;
+a piece sends each bucket its pairs in arrays, and each bucket answers with one row of sums,
+which are added up per piece. A pair that is frequent within a piece is counted there first and
+sent once per follower; the bucket answers with its scores, and the piece gives its texts their share.
 """
 
 from __future__ import annotations
@@ -22,29 +23,30 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collospark.llm.text import word_hashes
-from collospark.operators.joins import join_small
 from collospark.session import materialize
 
 #: Word pairs per bucket, which one task counts at a time.
 BUCKET_PAIRS = 2_500_000
 #: Pairs of a bucket that are sorted at once.
 SORTED_PAIRS = 500_000
-#: Occurrences in a batch of texts from which a pair is counted there.
+#: Occurrences in a piece from which a pair is counted there.
 FREQUENT = 2000
 #: Followers that are no words: the end of a text, and requests for the own count of its first pair or only word.
 END, START, ALONE = 0, 1, 2
 BACKOFF = 0.4
-SENT = "bucket int, pending boolean, docs binary, runs binary, pairs binary, followers binary, times binary"
-SCORED = "doc bigint, score double, n_words bigint, n_texts bigint, pair bigint, follower bigint"
-#: Words taken from a batch of texts at a time.
-PIECE_WORDS = 1_000_000
-
-
-COLUMNS = ["doc", "score", "n_words", "n_texts", "pair", "follower"]
+#: Words taken from a batch of texts at a time, and texts, whose numbers fit two bytes.
+PIECE_WORDS, PIECE_TEXTS = 1_000_000, 1 << 16
+#: Three kinds of rows: a piece's own (docs, sizes, and the texts and places of frequent pairs), pairs of texts, and counts.
+SENT = "bucket int, piece bigint, docs binary, sizes binary, texts binary, places binary, pairs binary, followers binary, times binary"
+#: A piece's own row again, sums of texts, or scores of places.
+ANSWERED = "piece bigint, docs binary, sizes binary, texts binary, places binary, scores binary"
+ANSWER_COLUMNS = ["piece", "docs", "sizes", "texts", "places", "scores"]
+SCORED = "doc bigint, n_words bigint, score double"
 
 
 def mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -58,7 +60,7 @@ def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The texts of all batches, some at a time."""
     for batch in batches:
         ends = batch.column("words").offsets.to_numpy().astype(np.int64)
-        crossed = np.flatnonzero(np.diff((ends[1:] - ends[0]) // PIECE_WORDS))
+        crossed = np.flatnonzero(np.diff((ends[1:] - ends[0]) // PIECE_WORDS + np.arange(len(batch)) // PIECE_TEXTS))
         cuts = np.append(0, crossed + 1)
         for begin, end in zip(cuts.tolist(), [*cuts[1:].tolist(), len(batch)]):
             yield batch.slice(begin, end - begin)
@@ -93,12 +95,14 @@ def is_request(follower: np.ndarray) -> np.ndarray:
     return (follower == START) | (follower == ALONE)
 
 
-def counted(pair: np.ndarray, follower: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (pair, follower) and how often each occurs."""
+def counted(pair: np.ndarray, follower: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (pair, follower), how often each occurs, and the place among them of each one given."""
     order = np.lexsort((follower, pair))
     pair, follower = pair[order], follower[order]
-    new = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (follower[1:] != follower[:-1]))) if len(pair) else np.array([], dtype=int)
-    return pair[new], follower[new], np.diff(np.append(new, len(pair)))
+    new = np.append(True, (pair[1:] != pair[:-1]) | (follower[1:] != follower[:-1]))[:len(pair)]
+    place = np.empty(len(pair), dtype=np.uint32)
+    place[order] = np.cumsum(new) - 1
+    return pair[new], follower[new], np.diff(np.append(np.flatnonzero(new), len(pair))), place
 
 
 def groups(labels: np.ndarray) -> list[np.ndarray]:
@@ -111,44 +115,37 @@ def send_pairs(buckets: int):
     # What is left of a pair's hash after dealing fits six bytes.
     bits = 47 + buckets.bit_length()
 
-    def six_bytes(pair: np.ndarray) -> bytes:
-        return (pair // np.uint64(buckets)).view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+    def dealt(piece: int, pair: np.ndarray, follower: np.ndarray, texts=None, places=None, times=None) -> Iterator[tuple]:
+        """A row for each bucket that has some of the pairs."""
+        bucket = (pair % np.uint64(buckets)).astype(np.int64)
+        rest = (pair // np.uint64(buckets)).view(np.uint8).reshape(-1, 8)[:, :6]
+        for part in groups(bucket):
+            taken = [b"" if c is None else c[part].astype(kind).tobytes() for c, kind in ((texts, np.uint16), (places, np.uint32), (times, np.uint32))]
+            yield int(bucket[part[0]]), piece, b"", b"", taken[0], taken[1], rest[part].tobytes(), follower[part].tobytes(), taken[2]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            docs = batch.column("doc").to_numpy(zero_copy_only=False)
+        task = TaskContext.get().partitionId()
+        for number, batch in enumerate(pieces(batches)):
+            piece = (task << 32) + number
             text, pair, follower, flat = pairs_of(batch, bits)
-            rows = []
-            names, place, occurs = np.unique(pair, return_inverse=True, return_counts=True)
+            if not len(flat):
+                continue
+            _, place, occurs = np.unique(pair, return_inverse=True, return_counts=True)
             frequent = occurs[place] >= FREQUENT
+            known, followers, times, places = counted(pair[frequent], follower[frequent])
+            docs = batch.column("doc").to_numpy(zero_copy_only=False)
+            sizes = np.bincount(text, minlength=len(docs)).astype(np.uint32)
+            rows = [((task + number) % buckets, piece, docs.tobytes(), sizes.tobytes(), text[frequent].astype(np.uint16).tobytes(), places.tobytes(), b"", b"", b"")]
+            rows += dealt(piece, pair[~frequent], follower[~frequent], texts=text[~frequent])
+            rows += dealt(piece, known, followers, places=np.arange(len(known)), times=times)
             alone, times = np.unique(flat, return_counts=True)
-            words = mixed(alone, np.uint64(0)) >> np.uint64(64 - bits), np.full(len(alone), END, dtype=np.uint32), times
-            known = [np.append(a, b) for a, b in zip(counted(pair[frequent], follower[frequent]), words)]
-            bucket = (pair % np.uint64(buckets)).astype(np.int64)
-            for part in groups(np.where(frequent, buckets + bucket, bucket)):
-                starts = np.flatnonzero(np.append(True, np.diff(text[part]) != 0))
-                runs = np.diff(np.append(starts, len(part))).astype(np.uint32)
-                left = bool(frequent[part[0]])
-                packed = pair[part].tobytes() if left else six_bytes(pair[part])
-                rows.append((int(bucket[part[0]]), left, docs[text[part[starts]]].tobytes(), runs.tobytes(), packed, follower[part].tobytes(), b""))
-            bucket = (known[0] % np.uint64(buckets)).astype(np.int64)
-            for part in groups(bucket):
-                rows.append((int(bucket[part[0]]), False, b"", b"", six_bytes(known[0][part]), known[1][part].astype(np.uint32).tobytes(), known[2][part].astype(np.uint32).tobytes()))
-            if rows:
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), pa.bool_()] + [pa.binary()] * 5)]
-                yield pa.RecordBatch.from_arrays(columns, ["bucket", "pending", "docs", "runs", "pairs", "followers", "times"])
+            rows += dealt(piece, mixed(alone, np.uint64(0)) >> np.uint64(64 - bits), np.full(len(alone), END, dtype=np.uint32), times=times)
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), pa.int64()] + [pa.binary()] * 7)]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "piece", "docs", "sizes", "texts", "places", "pairs", "followers", "times"])
 
     return send
 
 
-def asked(row: tuple) -> pd.DataFrame:
-    """What texts ask for whose pairs were counted by their batch, a row for each."""
-    docs, runs = np.frombuffer(row[2], dtype=np.int64), np.frombuffer(row[3], dtype=np.uint32)
-    follower = np.frombuffer(row[5], dtype=np.uint32).astype(np.int64)
-    return pd.DataFrame({"doc": np.repeat(docs, runs), "score": np.nan, "n_words": 1, "n_texts": is_request(follower).astype(np.int64),
-                         "pair": np.frombuffer(row[4], dtype=np.int64), "follower": follower})
-
-
 def pair_scores(pair: np.ndarray, follower: np.ndarray, times: np.ndarray) -> np.ndarray:
     """The part of a text's score that each (pair, follower) has, where all rows of a pair are given."""
     own = np.unique(pair, return_inverse=True)[1]
@@ -160,49 +157,73 @@ def pair_scores(pair: np.ndarray, follower: np.ndarray, times: np.ndarray) -> np
     return np.select([follower == END, is_request(follower)], [0.0, opening], followed)
 
 
-def score_buckets(buckets: int):
-    """Per bucket: each text's sum over its pairs there, and the scores of pairs that batches had counted."""
-    def score(rows: list[tuple]) -> pd.DataFrame:
-        join = lambda i, kind: np.frombuffer(b"".join(r[i] for r in rows), dtype=kind)
-        rows.sort(key=lambda r: len(r[6]) > 0)
-        docs, runs, short = join(2, np.int64), join(3, np.uint32).astype(np.int64), join(4, np.uint8).reshape(-1, 6)
-        pair = np.zeros((len(short), 8), dtype=np.uint8)
-        pair[:, :6] = short
-        pair, follower = pair.view(np.uint64).ravel(), join(5, np.uint32)
-        own = int(runs.sum())
-        times = np.append(np.ones(own, dtype=np.uint32), join(6, np.uint32))
-        rows[1:] = []
-        value = np.empty(len(pair))
-        share = (pair % np.uint64(1 + len(pair) // SORTED_PAIRS)).astype(np.uint16)
-        for part in range(1 + len(pair) // SORTED_PAIRS):
-            at = np.flatnonzero(share == part)
-            value[at] = pair_scores(pair[at], follower[at], times[at])
-        begins = np.cumsum(runs) - runs
-        texts = pd.DataFrame({"doc": docs, "score": np.add.reduceat(value[:own], begins) if own else [], "n_words": runs,
-                              "n_texts": np.add.reduceat(is_request(follower[:own]).astype(np.int64), begins) if own else []}).groupby("doc", as_index=False).sum()
-        # What texts ask for that left the counting of a pair to their batch.
-        told = own + np.flatnonzero(follower[own:] != END)
-        full = pair[told] * np.uint64(buckets) + np.uint64(rows[0][0])
-        table = pd.DataFrame({"score": value[told], "pair": full.view(np.int64), "follower": follower[told].astype(np.int64)})
-        # Nullable numbers: as floats, hashes would lose digits where columns have gaps.
-        kinds = [k.astype({c: "Int64" for c in k.columns if c != "score"}) for k in (texts, table.drop_duplicates(["pair", "follower"]))]
-        return pd.concat([k.reindex(columns=COLUMNS) for k in kinds if len(k)]) if len(texts) or len(table) else pd.DataFrame(columns=COLUMNS)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[tuple] = []
-        for batch in batches:
-            for row in batch.itertuples(index=False, name=None):
-                if row[1]:
-                    yield asked(row)
-                    continue
-                if held and held[0][0] != row[0]:
-                    yield score(held)
-                    held = []
-                held.append(row)
-        if held:
-            yield score(held)
-
-    return run
+def score_bucket(rows: list[tuple]) -> pd.DataFrame:
+    """A bucket's answers: for each piece the sums of its texts over their pairs there, and the scores of what it had counted."""
+    join = lambda column, kind: np.frombuffer(b"".join(getattr(r, column) for r in rows), dtype=kind)
+    rows.sort(key=lambda r: len(r.times) > 0)
+    short, follower, times = join("pairs", np.uint8).reshape(-1, 6), join("followers", np.uint32), join("times", np.uint32)
+    asked = [(r.piece, r.texts, r.places, len(r.followers) // 4) for r in rows]
+    rows.clear()
+    pair = np.zeros((len(short), 8), dtype=np.uint8)
+    pair[:, :6] = short
+    pair = pair.view(np.uint64).ravel()
+    times = np.append(np.ones(len(pair) - len(times), dtype=np.uint32), times)
+    value = np.empty(len(pair))
+    shares = 1 + len(pair) // SORTED_PAIRS
+    share = (pair % np.uint64(shares)).astype(np.uint16)
+    for part in range(shares):
+        at = np.flatnonzero(share == part)
+        value[at] = pair_scores(pair[at], follower[at], times[at])
+    answers, begin = [], 0
+    for piece, texts, places, size in asked:
+        scores = value[begin:begin + size]
+        begin += size
+        if texts:
+            text = np.frombuffer(texts, dtype=np.uint16)
+            starts = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
+            answers.append((piece, b"", b"", text[starts].tobytes(), b"", np.add.reduceat(scores, starts).tobytes()))
+        elif places:
+            answers.append((piece, b"", b"", b"", places, scores.tobytes()))
+    return pd.DataFrame(answers, columns=ANSWER_COLUMNS)
+
+
+def score_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Answers of one bucket after the other; a piece's own row passes through."""
+    held: list[tuple] = []
+    for batch in batches:
+        own = batch["docs"].map(len) > 0
+        yield batch[own].assign(scores=b"")[ANSWER_COLUMNS]
+        for row in batch[~own].itertuples(index=False):
+            if held and held[0].bucket != row.bucket:
+                yield score_bucket(held)
+                held = []
+            held.append(row)
+    if held:
+        yield score_bucket(held)
+
+
+def add_up(answers: pd.DataFrame) -> pd.DataFrame:
+    """Number of words and sum of scores of every text of a piece that has words."""
+    join = lambda rows, column, kind: np.frombuffer(b"".join(rows[column]), dtype=kind)
+    filled = {c: answers[c].map(len) > 0 for c in ("docs", "texts", "scores")}
+    own, sums, counts = answers[filled["docs"]], answers[filled["texts"] & filled["scores"]], answers[~filled["texts"] & filled["scores"]]
+    sizes, places = join(own, "sizes", np.uint32), join(counts, "places", np.uint32)
+    known = np.empty(len(places))
+    known[places] = join(counts, "scores", np.float64)
+    texts = np.append(join(sums, "texts", np.uint16), join(own, "texts", np.uint16))
+    scores = np.append(join(sums, "scores", np.float64), known[join(own, "places", np.uint32)])
+    total = np.bincount(texts, weights=scores, minlength=len(sizes))
+    return pd.DataFrame({"doc": join(own, "docs", np.int64), "n_words": sizes.astype(np.int64), "score": total})[sizes > 0]
+
+
+def bucket_answers(docs: DataFrame, buckets: int) -> DataFrame:
+    """What the buckets answer to every piece of the texts: at most two rows for each bucket and piece, and one for the piece.
+
+    Pieces are numbered by task, so rows must come in the same order where a task is repeated, as those of files do.
+    """
+    hashed = docs.select(F.xxhash64("doc").alias("doc"), word_hashes(F.col("body")).alias("words"))
+    sent = hashed.mapInArrow(send_pairs(buckets), SENT).repartition(buckets, "bucket").sortWithinPartitions("bucket")
+    return sent.mapInPandas(score_buckets, ANSWERED)
 
 
 def score_within(docs: DataFrame, work: str) -> DataFrame:
@@ -211,14 +232,7 @@ def score_within(docs: DataFrame, work: str) -> DataFrame:
     Texts with equal ids add up.
     """
     size = docs.agg(F.sum(F.octet_length("body"))).first()[0] or 0
-    buckets = 1 + size // (6 * BUCKET_PAIRS)
-    hashed = docs.select(F.xxhash64("doc").alias("doc"), word_hashes(F.col("body")).alias("words"))
-    sent = hashed.mapInArrow(send_pairs(buckets), SENT).repartition(buckets, "bucket").sortWithinPartitions("bucket")
-    parts = materialize(sent.mapInPandas(score_buckets(buckets), SCORED), f"{work}/parts")
-    told = parts.where("doc is null").select("pair", "follower", "score")
-    asked_for = parts.where("doc is not null and score is null").drop("score")
-    columns = ["doc", "score", "n_words", "n_texts"]
-    every = parts.where("doc is not null and score is not null").select(columns).unionByName(join_small(asked_for, told, ["pair", "follower"], "left").select(columns))
-    sums = materialize(every.groupBy("doc").agg(*[F.sum(c).alias(c) for c in columns[1:]]), f"{work}/sums")
+    texts = bucket_answers(docs, 1 + size // (6 * BUCKET_PAIRS)).groupBy("piece").applyInPandas(add_up, SCORED)
+    sums = materialize(texts.groupBy("doc").agg(F.sum("n_words").alias("n_words"), F.sum("score").alias("score"), F.count(F.lit(1)).alias("n_texts")), f"{work}/sums")
     words = sums.agg(F.sum("n_words")).first()[0] or 1
     return sums.select(F.col("doc").alias("seal"), "n_words", ((F.col("score") - F.col("n_texts") * math.log(words)) / F.col("n_words")).alias("score"))

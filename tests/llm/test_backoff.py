@@ -34,3 +34,11 @@ def test_scores_equal_the_formula(spark, monkeypatch, frequent, piece, bucket):
     assert got.keys() == want.keys()
     for i, (n, score) in want.items():
         assert got[i] == (n, None if score is None else pytest.approx(score, abs=1e-9)), texts[i]
+
+
+def test_buckets_answer_a_piece_and_not_each_text(spark, monkeypatch):
+    monkeypatch.setattr(backoff_batches, "FREQUENT", 1000)
+    rng = random.Random(5)
+    texts = [(i, "the same " * 20 + " ".join(rng.choice("abcdefgh") * rng.choice((1, 2)) for _ in range(60))) for i in range(150)]
+    docs = spark.createDataFrame(texts, "doc bigint, body string").coalesce(1)
+    assert backoff_batches.bucket_answers(docs, 7).count() <= 1 + 2 * 7
