@@ -33,3 +33,17 @@ def test_literal_scores_keep_the_bits_of_four_logarithms(spark):
     assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-14 for k in want)
     total = decade_npmi_totals(scored, stabilize=False).first()
     assert total.npmi_units == sum(int(score * 100000) for score in got.values())
+
+
+def test_rows_are_numbered_in_each_of_their_lists(spark):
+    from collospark.operators.ranking import number_within_lists
+
+    rows = [(i % 3, (i * 37) % 101, [k for k in (2, 3, 5, 5) if i % k == 0]) for i in range(101)]
+    df = spark.createDataFrame(rows, "decade int, x int, lists array<bigint>").repartition(5)
+    got = sorted((r.decade, e["list"], e["position"], r.x) for r in number_within_lists(df, "decade", "lists", [F.col("x").desc()]).collect() for e in r.lists)
+    want = []
+    for decade in range(3):
+        for k in (2, 3, 5):
+            members = sorted((x for d, x, lists in rows if d == decade for entry in lists if entry == k), reverse=True)
+            want += [(decade, k, place, x) for place, x in enumerate(members, 1)]
+    assert got == sorted(want)
