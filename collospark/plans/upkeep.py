publish_collocations_table: merge a finished run again without rerunning it

Symptom: Publishing the same result twice ran the whole collocation job twice, from the corpus to the ranking.
Evidence: Over 7 million yearly counts the query read 100.6 million rows and shuffled 1,242 MB; each publish started a new run of all stages.
Fix: Publishing takes a job, whose finished stages are reused; the second merge compares the stored result with the standing table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1963 -> 1583 s, shuffle 8.31 -> 5.81 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 4.12 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6173 -> 4496 s, shuffle 36.34 -> 24.80 GB, spill 0.00 -> 0.00 GB, read 23.28 -> 15.64 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1714 -> 1401 s, shuffle 6.94 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 3.70 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from collospark.operators.joins import join_small
 from collospark.operators.selection import validate_thresholds
 from collospark.operators.stopwords import remove_stopword_pairs
+from collospark.plans.collocation import CollocationJob
 from collospark.plans.corpus import MIN_NPMI, REL_MIN_NPMI, corpus, new_job
 from collospark.plans.states import PAIR_KEY, collocations_after
 from collospark.session import scratch_path
@@ -78,10 +79,14 @@ def publish_collocations(table: BatchTable, fresh: DataFrame) -> bool:
         changed.unpersist()
 
 
-def publish_collocations_table(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
-    """Run the standard collocation job and merge it into the standing table at ``table_root`` (default: a new one)."""
+def publish_collocations_table(spark: SparkSession, tables_dir: str, table_root: str | None = None, job: CollocationJob | None = None) -> DataFrame:
+    """Run the standard collocation job and merge it into the standing table at ``table_root`` (default: a new one).
+
+    A ``job`` that has finished stages is only completed, so a result can be published again, or to another table, without a new run.
+    """
     table = collocations_table(spark, table_root or scratch_path(spark, "collocations-table"))
-    publish_collocations(table, new_job(spark, "publish").collocations(*corpus(spark, tables_dir), write_files=False))
+    job = job or new_job(spark, "publish")
+    publish_collocations(table, job.collocations(*corpus(spark, tables_dir), write_files=False))
     return current_collocations(table)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from collospark.plans import ingest, upkeep
 from collospark.plans.collocation import CollocationJob
-from collospark.plans.corpus import EXTRACT_COLLOCATIONS_SQL
+from collospark.plans.corpus import EXTRACT_COLLOCATIONS_SQL, new_job
 from collospark.plans.stages import StageStore
 from collospark.sources.tables import read_ngram_lines, read_stop_words
 from tests.support import assert_same_rows, duck, duck_frame, rerank_without_ties
@@ -54,6 +54,15 @@ def test_publish_query_equals_a_fresh_run(spark, small_tables):
     assert_same_rows(rerank_without_ties(got[COLS]), rerank_without_ties(want[COLS]))
 
 
+def test_publishing_a_finished_run_again_does_not_count_anew(spark, small_tables, tmp_path, monkeypatch):
+    job, root = new_job(spark, "publish"), str(tmp_path / "table")
+    first = rows(upkeep.publish_collocations_table(spark, small_tables, root, job))
+    monkeypatch.setattr(job.store, "write", lambda *_, **__: pytest.fail("a stage was written again"))
+    assert rows(upkeep.publish_collocations_table(spark, small_tables, root, job)) == first
+    assert upkeep.collocations_table(spark, root).read().select("attempt").distinct().count() == 1
+    assert rows(upkeep.publish_collocations_table(spark, small_tables, str(tmp_path / "other"), job)) == first
+
+
 def lines_and_stop(spark, tables):
     return (read_ngram_lines(spark, tables, ["record_id", "shard", "arrived_at", "value"]),
             read_stop_words(spark, tables))
