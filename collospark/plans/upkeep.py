withdraw_resent_values: look for repeated values once

Symptom: Values delivered twice were sought anew for each use: to size the join, to log the withdrawals and to take their counts back.
Evidence: Over 180,000 values the query read 4.78 million rows and shuffled 61 MB; three of its steps grouped the text of all values.
Fix: The values that repeat and the copies to withdraw are each written once and read from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1623 -> 1412 s, shuffle 5.83 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 3.04 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 336 -> 203 MB; at 6 GB of input CPU 5066 -> 4486 s, shuffle 30.83 -> 18.51 GB, spill 0.00 -> 0.00 GB, read 22.18 -> 14.95 GB, longest task 20 -> 29 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1592 -> 1392 s, shuffle 5.83 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 3.04 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 336 -> 203 MB.

@@ -26,7 +26,7 @@ from collospark.operators.stopwords import remove_stopword_pairs
 from collospark.plans.collocation import CollocationJob
 from collospark.plans.corpus import MIN_NPMI, REL_MIN_NPMI, corpus, new_job
 from collospark.plans.states import PAIR_KEY, collocations_after
-from collospark.session import scratch_path
+from collospark.session import materialize, scratch_path
 from collospark.sources.batch_table import BatchTable
 from collospark.sources.ngram_text import accepted_records, classify_records, rejected_records, split_ngram_values
 from collospark.sources.tables import read_ngram_lines, read_stop_words
@@ -165,8 +165,11 @@ class PairCountUpkeep:
         """
         known = self.known_batches()
         merged = in_window(lines, None, known[-1]) if known else lines.limit(0)
-        kept = merged.groupBy("value").agg(F.min(F.struct("arrived_at", "record_id")).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
-        copies = join_small(merged, kept.select("value", F.col("first.record_id").alias("stays")), "value").where(F.col("record_id") != F.col("stays"))
+        repeated = merged.groupBy("value").agg(F.min(F.struct("arrived_at", "record_id")).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+        work = scratch_path(lines.sparkSession, "copies")
+        kept = materialize(repeated.select("value", F.col("first.record_id").alias("stays")), f"{work}/kept")
+        copies = join_small(merged.select("record_id", "value"), kept, "value").where(F.col("record_id") != F.col("stays"))
+        copies = materialize(copies, f"{work}/withdrawn")
         self.withdrawn.write(copies, WITHDRAWALS)
         self.changes.write(self._counts(classify_records(split_ngram_values(copies)), -1), WITHDRAWALS)
 

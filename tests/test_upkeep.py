@@ -199,6 +199,22 @@ def test_withdrawing_again_and_pairs_with_a_record_left(spark, tmp_path):
         assert sorted((r.record_id, r.stays) for r in table.withdrawn.newest("batch").collect()) == [(0, 1), (2, 3)]
 
 
+def test_copies_are_sought_once_and_odd_values_stay(spark, tmp_path):
+    at = upkeep.dt.datetime(2026, 3, 2, 8)
+    # Values made up for the test: a row that comes twice, its copy, two without text and one without a time.
+    values = [(0, at, "red fox\t1990\t4"), (0, at, "red fox\t1990\t4"), (1, at + upkeep.dt.timedelta(hours=1), "red fox\t1990\t4"),
+              (2, at, None), (3, at, None), (4, None, "red fox\t1990\t4")]
+    lines = spark.createDataFrame([(i, "s", t, text) for i, t, text in values], "record_id bigint, shard string, arrived_at timestamp, value string")
+    table = upkeep.PairCountUpkeep(spark, str(tmp_path / "table"), spark.createDataFrame([("the",)], "word string"))
+    table.merge_all(lines)
+    read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: read.add(1) or text, "string").asNondeterministic()
+    table.withdraw_copies(lines.where("arrived_at is not null").withColumn("value", counted("value")))
+    assert read.value == 2 * 5
+    assert [(r.record_id, r.stays) for r in table.withdrawn.newest("batch").collect()] == [(1, 0)]
+    assert [tuple(r) for r in table.current().collect()] == [(1990, "red", "fox", 8)]
+
+
 def test_daily_changes_replay_to_each_days_collocations(spark, small_tables):
     log = upkeep.daily_collocation_changes(spark, small_tables).toPandas()
     con = duck(small_tables)
