@@ -52,7 +52,7 @@ def scores_after(pairs: DataFrame, size: int, work: str) -> DataFrame:
     grown = pairs.withColumn("change", F.coalesce("c12", F.lit(0)) - F.coalesce("c12_before", F.lit(0)))
     firsts, seconds = (totals_after(grown, ["decade", w], size, c).persist() for w, c in (("w1", "c1"), ("w2", "c2")))
     ends = F.inline(F.array(F.struct("start", F.lit(1).alias("change")), F.struct(F.col("until").alias("start"), F.lit(-1).alias("change"))))
-    sizes = totals_after(pairs.where("c12 is not null").select("decade", ends).groupBy("decade", "start").agg(F.sum("change").alias("change")), ["decade"], size, "n")
+    sizes = totals_after(pairs.where("c12 is not null").select("decade", ends).groupBy("decade", "start").agg(F.sum("change").alias("change")), ["decade"], size, "n").persist()
     try:
         counted = join_small(join_small(pairs, firsts, ["decade", "w1"]), seconds, ["decade", "w2"])
         counted = join_small(counted, sizes, "decade")
@@ -64,6 +64,7 @@ def scores_after(pairs: DataFrame, size: int, work: str) -> DataFrame:
     finally:
         firsts.unpersist()
         seconds.unpersist()
+        sizes.unpersist()
 
 
 def collocations_after(changes: DataFrame, batches: list[int], touched: DataFrame, min_npmi: float, rel_min_npmi: float,

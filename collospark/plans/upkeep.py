@@ -49,9 +49,9 @@ def collocations_table(spark: SparkSession, root: str) -> BatchTable:
 
 
 def replace_decades(table: BatchTable, ranked: DataFrame, decades: DataFrame, batch: int) -> None:
-    """Make ``ranked`` the whole content of ``decades``; a decade left without pairs gets one row without words."""
-    emptied = decades.select("decade").distinct().join(F.broadcast(ranked.select("decade").distinct()), "decade", "left_anti")
-    table.write(ranked.select(*table.schema.fieldNames()).unionByName(emptied, allowMissingColumns=True), batch)
+    """Make ``ranked`` the whole content of ``decades``; each gets one row without words, which stands for it when no pair is left."""
+    replaced = decades.select("decade").distinct()
+    table.write(ranked.select(*table.schema.fieldNames()).unionByName(replaced, allowMissingColumns=True), batch)
 
 
 def current_collocations(table: BatchTable, before_batch: int | None = None) -> DataFrame:
@@ -181,9 +181,10 @@ class PairCountUpkeep:
         sums = changes.groupBy(*PAIR_KEY).agg(F.sum("c12").alias("c12"), F.sum("records").alias("records"))
         return sums.where("records > 0").drop("records")
 
-    def touched_decades(self) -> DataFrame:
-        """batch, decade: the decades that each batch changed."""
-        return self.changes.newest("batch").select("batch", "decade").distinct()
+    def touched_decades(self, changes: DataFrame | None = None) -> DataFrame:
+        """batch, decade: the decades that each batch changed, by ``changes`` (default: the newest of every batch)."""
+        changes = self.changes.newest("batch") if changes is None else changes
+        return changes.select("batch", "decade").distinct()
 
     def rejected(self) -> DataFrame:
         return self.quarantine.newest("batch").drop("batch", "attempt")
@@ -217,9 +218,10 @@ class CollocationUpkeep:
 
         Where changes are logged, the log tells what each batch did, and the collocations are replaced once, by the last state.
         """
-        touched = self.pairs.touched_decades().where(F.col("batch").isin(*batches)).persist()
+        newest = self.pairs.changes.newest("batch")
+        touched = self.pairs.touched_decades(newest).where(F.col("batch").isin(*batches)).persist()
         try:
-            changes = self.pairs.changes.newest("batch").select("batch", *PAIR_KEY, "c12", "records", F.lit(False).alias("was_kept"))
+            changes = newest.select("batch", *PAIR_KEY, "c12", "records", F.lit(False).alias("was_kept"))
             ranked_after = touched
             if self.log_changes:
                 before = current_collocations(self.collocations, batches[0]).select(F.lit(batches[0]).alias("batch"), *PAIR_KEY, F.lit(0).alias("c12"), F.lit(0).alias("records"), F.lit(True).alias("was_kept"))

@@ -50,7 +50,12 @@ class BatchTable:
         return self.spark.read.schema(full).parquet(self.root)
 
     def newest(self, group: str, rows: DataFrame | None = None) -> DataFrame:
-        """Of ``rows`` (default: all) those of the newest attempt that wrote their ``group``, a column of few values such as ``batch``."""
+        """Of ``rows`` (default: all) those of the newest attempt that wrote their ``group``, a column of few values such as ``batch``.
+
+        The attempts are looked up at once, so folders that hold only replaced rows are never read for the result.
+        """
         rows = self.read() if rows is None else rows
         last = rows.groupBy(group).agg(F.max("attempt").alias("attempt"))
-        return rows.join(F.broadcast(last), [group, "attempt"], "left_semi")
+        found = last.collect()
+        current = rows.where(F.col("attempt").isin({r["attempt"] for r in found}))
+        return current.join(F.broadcast(self.spark.createDataFrame(found, last.schema)), [group, "attempt"], "left_semi")

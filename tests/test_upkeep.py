@@ -48,6 +48,17 @@ def test_publish_moves_positions(spark, tmp_path):
     assert rows(upkeep.current_collocations(table)) == sorted(swapped)
 
 
+def test_replaced_rows_are_not_read_again(spark, tmp_path):
+    table = upkeep.collocations_table(spark, str(tmp_path / "table"))
+    for score in (0.6, 0.7):
+        upkeep.publish_collocations(table, frame(spark, [(1990, score, "red", "fox", 1), (None, score, "old", "owl", 1)]))
+    standing = upkeep.current_collocations(table)
+    # The files of the first version are corrupted on purpose.
+    for part in min(tmp_path.glob("table/batch=0/attempt=*")).glob("*.parquet"):
+        part.write_bytes(b"not a table")
+    assert rows(standing) == [(1990, 0.7, "red", "fox", 1)]
+
+
 def test_publish_query_equals_a_fresh_run(spark, small_tables):
     got = upkeep.publish_collocations_table(spark, small_tables).toPandas()
     want = duck_frame(small_tables, EXTRACT_COLLOCATIONS_SQL)
